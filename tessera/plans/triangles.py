@@ -145,10 +145,11 @@ def project_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """First against latest submission of each cell, field by field."""
     subs = submissions(spark, data_dir)
-    first = subs.groupBy(*KEY).agg(F.min_by(F.struct(*MEASURES), F.struct("received_ts", "cell_row_id")).alias("_v"))
-    last = subs.groupBy(*KEY).agg(F.max_by(F.struct(*MEASURES), F.struct("received_ts", "cell_row_id")).alias("_v"))
-    left = first.select(*KEY, "_v.*")
-    right = last.select(*KEY, "_v.*")
+    seq = F.struct("received_ts", "cell_row_id")
+    versions = subs.groupBy(*KEY).agg(F.min_by(F.struct(*MEASURES), seq).alias("_first"),
+                                      F.max_by(F.struct(*MEASURES), seq).alias("_last"))
+    left = versions.select(*KEY, "_first.*")
+    right = versions.select(*KEY, "_last.*")
     return tri.reconcile(left, right, KEY, MEASURES, 0.01).select(
         *KEY, "field", "left_value", "right_value", "status")
 
@@ -478,11 +479,6 @@ FROM (UNPIVOT (SELECT cedent, risk_basis, period_start, period_end, evaluation_d
       ON earned_premium, paid_loss, reported_loss, reported_claims, open_claims INTO NAME field VALUE value)
 """
 
-READ_LONG_CSV_SQL = f"""{_CUR}
-SELECT cedent, risk_basis, period_start, period_end, evaluation_date, earned_premium, paid_loss, reported_loss,
-       reported_claims, open_claims FROM cur
-"""
-
 VALIDATE_TRIANGLE_SQL = f"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cedent, risk_basis, period_start, period_end,

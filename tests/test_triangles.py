@@ -83,7 +83,7 @@ def test_long_csv_round_trip(spark, sf001, scratch):
         assert lines[0].endswith("field,value")
         assert all(re.fullmatch(r"-?\d+(\.\d+)?", line.rsplit(",", 1)[1]) for line in lines[1:])
     back = files.read_long_csv(spark, f"{scratch}/csv")
-    assert_rows_equal([tuple(r) for r in back.collect()], duck_rows(plans.READ_LONG_CSV_SQL, sf001))
+    assert_rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in cur.drop("received_ts").collect()])
     long = plans.write_long_csv(spark, sf001, out_dir=f"{scratch}/csv2")
     assert_matches_sql(long, plans.WRITE_LONG_CSV_SQL, sf001)
 
