@@ -145,13 +145,20 @@ def clean_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out
 
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors (HyperLogLog++) and exact distinct hits per domain and UTC day."""
+def approx_daily_visitors(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct visitors and exact distinct hits per domain and UTC day.
+
+    Visitors come from a DataSketches HLL sketch (lg_k 14, about 0.8% relative
+    error; small groups stay in its exact sparse mode).  Two aggregation
+    stages: one row per (day, domain, hit), which drops re-delivered copies
+    and spreads a hot domain by hit id, then per (day, domain) a count and a
+    sketch.
+    """
     hits = read_table(spark, data_dir, "site_hits")
-    daily = hits.groupBy(utc_date("event_ts").alias("day"), clean_key("domain").alias("domain")).agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
-        F.count_distinct("hit_id").alias("hits"),
-    )
+    per_hit = hits.groupBy(utc_date("event_ts").alias("day"), clean_key("domain").alias("domain"), "hit_id").agg(
+        F.first("visitor_id", ignorenulls=True).alias("visitor_id"))
+    daily = per_hit.groupBy("day", "domain").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_k)).alias("visitors"), F.count(F.lit(1)).alias("hits"))
     return daily.select("day", "domain", F.least("visitors", "hits").alias("visitors"), "hits")
 
 

@@ -34,3 +34,12 @@ def run_to_end(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """A glob naming exactly ``<name>.parquet`` under ``data_dir``.
+
+    A file stream source treats a plain path as its base directory; a glob
+    lets a single-file table (or a folder of parts) be streamed alike.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"

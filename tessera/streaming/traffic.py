@@ -3,7 +3,7 @@
 Windows are on event time with a watermark; a re-delivered hit is dropped by
 ``dropDuplicatesWithinWatermark`` on hit_id, whose state expires with the
 watermark.  Exact distinct counts are not available on streams, so hits are
-de-duplicated first and then counted; visitors use HyperLogLog++.
+de-duplicated first and then counted; visitors use DataSketches HLL sketches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import clean_key
 from tessera.session import checkpoint_root, output_folder
 from tessera.sources.schemas import SITE_HITS
-from tessera.streaming.sinks import current_table, run_to_end, upsert_batches
+from tessera.streaming.sinks import current_table, run_to_end, table_pattern, upsert_batches
 
 WINDOW_COLUMNS = ["window_start", "window_end", "domain"]
 
@@ -38,33 +38,54 @@ def traffic_windows(hits: DataFrame, window: str = "5 minutes", slide: str | Non
                       "pageviews")
 
 
-def rolling_visitors(hits: DataFrame, days: int = 30, watermark: str = "1 day", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors and distinct hits per domain over ``days``-day windows sliding daily."""
+def daily_sketches(hits: DataFrame, watermark: str = "1 day", lg_k: int = 14) -> DataFrame:
+    """Per UTC day and domain key: a visitor HLL sketch and the distinct hits, late rows past the watermark dropped.
+
+    State holds one sketch per day and domain; sliding windows are unions of
+    daily sketches (:func:`rolling_windows`), so a hit is stored once, not in
+    every window that covers it.
+    """
     deduped = hits.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["hit_id"])
-    win = F.window("event_ts", f"{days} days", "1 day")
-    agg = deduped.groupBy(win.alias("w"), clean_key("domain").alias("domain")).agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("visitors"), F.count(F.lit(1)).alias("hits"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "domain",
-                      F.least("visitors", "hits").alias("visitors"), "hits")
+    agg = deduped.groupBy(F.window("event_ts", "1 day").alias("w"), clean_key("domain").alias("domain")).agg(
+        F.hll_sketch_agg("visitor_id", lg_k).alias("sketch"), F.count(F.lit(1)).alias("hits"))
+    return agg.select(F.col("w.start").alias("day_start"), "domain", "sketch", "hits")
+
+
+def rolling_windows(daily: DataFrame, days: int = 30) -> DataFrame:
+    """``days``-day windows sliding daily: each window unions the sketches of the days it covers."""
+    starts = F.sequence(F.lit(0), F.lit(days - 1))
+    spread = daily.select("day_start", "domain", "sketch", "hits", F.explode(starts).alias("_back"))
+    spread = spread.withColumn("window_start", F.timestamp_seconds(F.unix_seconds("day_start") - F.col("_back") * 86400))
+    agg = spread.groupBy("window_start", "domain").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"), F.sum("hits").alias("hits"))
+    return agg.select("window_start", F.timestamp_seconds(F.unix_seconds("window_start") + days * 86400)
+                      .alias("window_end"), "domain", F.least("visitors", "hits").alias("visitors"), "hits")
 
 
-def _run(spark: SparkSession, stream: DataFrame, job: str, out_dir: str | None, columns: list[str]) -> DataFrame:
+def _run(spark: SparkSession, stream: DataFrame, job: str, out_dir: str | None, keys: list[str],
+         columns: list[str]) -> DataFrame:
     folder = output_folder(spark, job, out_dir)
     checkpoint = f"{folder}/_checkpoint" if out_dir else f"{checkpoint_root(spark)}/streams/{folder.rsplit('/', 1)[-1]}"
     builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink"))
     run_to_end(builder, checkpoint)
-    return current_table(spark, f"{folder}/sink", ["window_start", "domain"], columns)
+    return current_table(spark, f"{folder}/sink", keys, columns)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Five-minute hits and pageviews per domain, kept up to date from the hit stream; returns the sink table."""
-    stream = traffic_windows(hit_stream(spark, source or f"{data_dir}/site_hits.parquet"))
-    return _run(spark, stream, "stream_traffic_windows", out_dir, [*WINDOW_COLUMNS, "hits", "pageviews"])
+    stream = traffic_windows(hit_stream(spark, source or table_pattern(data_dir, "site_hits")))
+    return _run(spark, stream, "stream_traffic_windows", out_dir, ["window_start", "domain"],
+                [*WINDOW_COLUMNS, "hits", "pageviews"])
 
 
 def stream_rolling_visitors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None) -> DataFrame:
-    """Approximate visitors per domain over sliding 30-day windows from the hit stream."""
-    stream = rolling_visitors(hit_stream(spark, source or f"{data_dir}/site_hits.parquet"))
-    return _run(spark, stream, "stream_rolling_visitors", out_dir, [*WINDOW_COLUMNS, "visitors", "hits"])
+    """Approximate visitors per domain over 30-day windows sliding daily, maintained from the hit stream.
+
+    The stream keeps daily sketches in its sink; the windows are read off them.
+    """
+    stream = daily_sketches(hit_stream(spark, source or table_pattern(data_dir, "site_hits")))
+    daily = _run(spark, stream, "stream_rolling_visitors", out_dir, ["day_start", "domain"],
+                 ["day_start", "domain", "sketch", "hits"])
+    return rolling_windows(daily, 30)

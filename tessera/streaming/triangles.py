@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root, output_folder
 from tessera.sources.schemas import TRIANGLE_CELLS
-from tessera.streaming.sinks import current_table, run_to_end, upsert_batches
+from tessera.streaming.sinks import current_table, run_to_end, table_pattern, upsert_batches
 
 KEYS = ["cedent", "risk_basis", "period_start"]
 VALUES = ["earned_premium", "paid_loss", "reported_loss"]
@@ -41,7 +41,7 @@ def stream_right_edge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the submitted cells, upsert each changed period into the sink and return the sink table."""
     folder = output_folder(spark, "stream_right_edge", out_dir)
     checkpoint = f"{folder}/_checkpoint" if out_dir else f"{checkpoint_root(spark)}/streams/{folder.rsplit('/', 1)[-1]}"
-    stream = right_edge_updates(cell_stream(spark, source or f"{data_dir}/triangle_cells.parquet"))
+    stream = right_edge_updates(cell_stream(spark, source or table_pattern(data_dir, "triangle_cells")))
     builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink"))
     run_to_end(builder, checkpoint)
     return current_table(spark, f"{folder}/sink", KEYS, COLUMNS)
