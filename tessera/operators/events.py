@@ -77,6 +77,17 @@ def anchor_table(spark: SparkSession, anchors: Sequence[tuple[str, dt.date]], mo
                      F.add_months("anchor", months).alias("_a1"))
 
 
+def near_anchors(events: DataFrame, anchors: Sequence[tuple[str, dt.date]], months: int,
+                 day: str = "received") -> DataFrame:
+    """Only the anchors' entities and the span of their windows: a filter Parquet scans can apply."""
+    companies = sorted({c for c, _ in anchors})
+    lo = min(d for _, d in anchors)
+    hi = max(d for _, d in anchors)
+    lo = dt.date(lo.year - (months // 12) - 1, lo.month, 1)
+    hi = dt.date(hi.year + (months // 12) + 1, hi.month, 1)
+    return events.where(F.col("company").isin(companies) & (F.col(day) >= F.lit(lo)) & (F.col(day) < F.lit(hi)))
+
+
 def tag_windows(events: DataFrame, anchors: DataFrame, day: str = "received") -> DataFrame:
     """Events of each anchor's entity inside its before or after window, tagged by side.
 

@@ -6,6 +6,10 @@ ranking) that task holds a third of the data.  Here the rows are instead
 range-partitioned on (group, order), numbered inside each partition, and
 shifted by the row counts of the earlier partitions of the same group.  The
 table of offsets has at most (partitions + groups) rows, so it is broadcast.
+
+The numbered rows are checkpointed to the shared checkpoint folder: the
+upstream work runs once for both the offsets and the numbering, and the
+numbers survive the loss of an executor unchanged.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -36,12 +42,13 @@ def ordered_position(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = _cols(group_cols) + _cols(order_cols)
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,15 +96,23 @@ def fit_vote_forest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return preds
 
 
-def cross_validate_vote_forest(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
-    """Ten-fold accuracy of the forest, fold = area_id mod 10."""
+def cross_validate_vote_forest(spark: SparkSession, data_dir: str, folds: int = 10, parallelism: int = 4) -> DataFrame:
+    """Ten-fold accuracy of the forest, fold = area_id mod 10.
+
+    Each fold's forest is an independent distributed fit; up to
+    ``parallelism`` of them are submitted at once from driver threads, as
+    MLlib's CrossValidator does.
+    """
     data = models.assemble(_labelled(spark, data_dir), FOREST_FEATURES).withColumn(
         "fold", (F.col("area_id") % folds).cast("int"))
-    scored = []
-    for f in range(folds):
+
+    def score(f: int) -> DataFrame:
         model = models.fit_forest(data.where(F.col("fold") != f))
-        scored.append(models.predict(model, data.where(F.col("fold") == f)).select(
-            "fold", (F.col("prediction") == F.col("label")).alias("correct")))
+        return models.predict(model, data.where(F.col("fold") == f)).select(
+            "fold", (F.col("prediction") == F.col("label")).alias("correct"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scored = list(pool.map(score, range(folds)))
     allp = reduce(DataFrame.unionByName, scored)
     return allp.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("correct").cast("double"))
                                     .alias("accuracy"))

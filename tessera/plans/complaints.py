@@ -63,19 +63,20 @@ def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company complaints four months before against four months after each anchor date."""
-    return ev.event_impact(complaints(spark, data_dir), ev.anchor_table(spark, ANCHORS, MONTHS))
+    rows = ev.near_anchors(complaints(spark, data_dir), ANCHORS, MONTHS)
+    return ev.event_impact(rows, ev.anchor_table(spark, ANCHORS, MONTHS))
 
 
 def event_impact_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product counts around the company event, with growth and ranks."""
-    return ev.event_impact_by_category(complaints(spark, data_dir), ev.anchor_table(spark, [(COMPANY, ANCHOR)],
-                                                                                    MONTHS))
+    rows = ev.near_anchors(complaints(spark, data_dir), [(COMPANY, ANCHOR)], MONTHS)
+    return ev.event_impact_by_category(rows, ev.anchor_table(spark, [(COMPANY, ANCHOR)], MONTHS))
 
 
 def appeared_and_vanished_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product and issue pairs seen only after, or only before, the company event."""
-    return ev.appeared_and_vanished(complaints(spark, data_dir), ev.anchor_table(spark, [(COMPANY, ANCHOR)], MONTHS),
-                                    ["product", "issue"])
+    rows = ev.near_anchors(complaints(spark, data_dir), [(COMPANY, ANCHOR)], MONTHS)
+    return ev.appeared_and_vanished(rows, ev.anchor_table(spark, [(COMPANY, ANCHOR)], MONTHS), ["product", "issue"])
 
 
 def category_mix_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
