@@ -43,6 +43,11 @@ def triangle_from_transactions(spark: SparkSession, data_dir: str, out_dir: str
     return write_table(_triangles(spark, data_dir, as_of), folder)
 
 
+def ledger_development_pattern(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Volume-weighted chain-ladder pattern of paid loss per program slice, from lag 0 of the ledger triangles."""
+    return tri.development_pattern(_triangles(spark, data_dir, as_of), "paid_loss", 3, 1.0, SLICE)
+
+
 def reserve_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of: dt.date = AS_OF) -> DataFrame:
     """Ledger to triangle to chain-ladder pattern to ultimates and reserves per program and accident quarter.

@@ -277,6 +277,17 @@ def ingest_triangle_docs(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(files.flatten_documents(docs), folder)
 
 
+def docs_view_right_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest evaluation of each period in the nested-document triangles, with loss ratios.
+
+    The document cells (latest version of each document) are merged per cell
+    key first, so a cell sent in two documents counts once.
+    """
+    cells = files.flatten_documents(read_table(spark, data_dir, "triangle_docs"))
+    merged = tri.latest_per_key(cells, KEY, ["doc_id"], MEASURES)
+    return views.view_right_edge(merged)
+
+
 CURRENT_CELLS_SQL = """
 SELECT cedent, risk_basis, period_start, period_end, evaluation_date,
        round(earned_premium, 2) AS earned_premium, round(paid_loss, 2) AS paid_loss,

@@ -24,6 +24,16 @@ def test_top_movers(spark, sf001):
     assert_matches_sql(traffic.top_traffic_movers(spark, sf001), traffic.TOP_MOVERS_SQL, sf001)
 
 
+def test_odd_rows(spark, odd, scratch):
+    assert_matches_sql(traffic.snapshot_ranks(spark, odd), traffic.SNAPSHOT_RANKS_SQL, odd)
+    assert_matches_sql(traffic.top_traffic_movers(spark, odd), traffic.TOP_MOVERS_SQL, odd)
+    assert_matches_sql(traffic.fill_missing_rank(spark, odd), traffic.FILL_MISSING_RANK_SQL, odd)
+    assert_matches_sql(traffic.snapshot_preview(spark, odd), traffic.SNAPSHOT_PREVIEW_SQL, odd)
+    assert_matches_sql(traffic.traffic_snapshot_from_hits(spark, odd), traffic.HIT_SNAPSHOTS_SQL, odd)
+    assert_matches_sql(traffic.hit_traffic_movers(spark, odd, out_dir=f"{scratch}/m"), traffic.HIT_TRAFFIC_MOVERS_SQL, odd)
+    assert_matches_sql(traffic.clean_site_hits(spark, odd, out_dir=f"{scratch}/c"), traffic.CLEAN_SITE_HITS_SQL, odd)
+
+
 def test_lookup_fill_persistent_shift_preview_flag(spark, sf001):
     assert_matches_sql(traffic.domain_lookup(spark, sf001, "  Portal.Example.ORG "), traffic.DOMAIN_LOOKUP_SQL, sf001)
     assert traffic.domain_lookup(spark, sf001, "no-such.example").count() == 0
