@@ -157,13 +157,10 @@ def visits_quantiles(ranked: DataFrame, accuracy: int = 10000) -> DataFrame:
         "snapshot", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])])
 
 
-def traffic_snapshot(hits: DataFrame, ends: dict[str, datetime], days: int = 30) -> DataFrame:
-    """Visits, pageviews and visitors per domain key over ``[end - days, end)`` per label.
+def tag_snapshot_windows(hits: DataFrame, ends: dict[str, datetime], days: int = 30) -> DataFrame:
+    """Hits inside ``[end - days, end)`` of each label, tagged with it and with the domain key.
 
-    Repeated deliveries of a hit need no separate de-duplication: every
-    figure is a distinct count (visit_id, pageview hit_id, visitor_id), which
-    Spark plans as an aggregate on (label, key, id) first, so one hot domain
-    is still spread over many tasks.
+    The time windows are a filter on event_ts that reaches the Parquet scan.
     """
     label = None
     window = None
@@ -172,8 +169,18 @@ def traffic_snapshot(hits: DataFrame, ends: dict[str, datetime], days: int = 30)
         inside = (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end))
         label = F.when(inside, F.lit(name)) if label is None else label.when(inside, F.lit(name))
         window = inside if window is None else (window | inside)
-    tagged = hits.where(window).select(label.alias("snapshot"), clean_key("domain").alias("domain"),
-                                       "hit_id", "visit_id", "visitor_id", "hit_type")
+    return hits.where(window).withColumn("snapshot", label).withColumn("domain", clean_key("domain"))
+
+
+def traffic_snapshot(hits: DataFrame, ends: dict[str, datetime], days: int = 30) -> DataFrame:
+    """Visits, pageviews and visitors per domain key over ``[end - days, end)`` per label.
+
+    Repeated deliveries of a hit need no separate de-duplication: every
+    figure is a distinct count (visit_id, pageview hit_id, visitor_id), which
+    Spark plans as an aggregate on (label, key, id) first, so one hot domain
+    is still spread over many tasks.
+    """
+    tagged = tag_snapshot_windows(hits, ends, days)
     return tagged.groupBy("snapshot", "domain").agg(
         F.count_distinct("visit_id").alias("visits"),
         F.count_distinct(F.when(F.col("hit_type") == "pageview", F.col("hit_id"))).alias("pageviews"),

@@ -48,6 +48,13 @@ def ledger_development_pattern(spark: SparkSession, data_dir: str, as_of: dt.dat
     return tri.development_pattern(_triangles(spark, data_dir, as_of), "paid_loss", 3, 1.0, SLICE)
 
 
+def _project(triangle: DataFrame, pattern: DataFrame) -> DataFrame:
+    edge = tri.right_edge(triangle, SLICE)
+    return tri.project_ultimates(edge, pattern, "paid_loss", SLICE).select(
+        *SLICE, "period_start", "dev_lag", "earned_premium", "paid_loss", "share", "ultimate_loss", "ultimate_lr",
+        "reserve")
+
+
 def reserve_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        as_of: dt.date = AS_OF) -> DataFrame:
     """Ledger to triangle to chain-ladder pattern to ultimates and reserves per program and accident quarter.
@@ -58,11 +65,27 @@ def reserve_projection(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = output_folder(spark, "reserve_projection", out_dir)
     triangle = write_table(_triangles(spark, data_dir, as_of), f"{folder}/triangle")
     pattern = write_table(tri.development_pattern(triangle, "paid_loss", 3, 1.0, SLICE), f"{folder}/pattern")
-    edge = tri.right_edge(triangle, SLICE)
-    projected = tri.project_ultimates(edge, pattern, "paid_loss", SLICE).select(
-        *SLICE, "period_start", "dev_lag", "earned_premium", "paid_loss", "share", "ultimate_loss", "ultimate_lr",
-        "reserve")
-    return write_table(projected, f"{folder}/projection")
+    return write_table(_project(triangle, pattern), f"{folder}/projection")
+
+
+def ledger_reserve_movement(spark: SparkSession, data_dir: str, earlier: dt.date = dt.date(2025, 12, 31),
+                            later: dt.date = AS_OF) -> DataFrame:
+    """Change in projected ultimate loss and reserve per program and accident quarter between two as-of dates.
+
+    Each date gets its own triangle and pattern; periods new at the later
+    date have NULL earlier figures.
+    """
+    def at(as_of: dt.date, tag: str) -> DataFrame:
+        triangle = _triangles(spark, data_dir, as_of)
+        proj = _project(triangle, tri.development_pattern(triangle, "paid_loss", 3, 1.0, SLICE))
+        return proj.select(*SLICE, "period_start", F.col("ultimate_loss").alias(f"{tag}_ultimate"),
+                           F.col("reserve").alias(f"{tag}_reserve"), F.col("paid_loss").alias(f"{tag}_paid"))
+
+    both = at(earlier, "earlier").join(at(later, "later"), [*SLICE, "period_start"], "right")
+    return both.withColumns({
+        "ultimate_movement": F.col("later_ultimate") - F.col("earlier_ultimate"),
+        "paid_movement": F.col("later_paid") - F.col("earlier_paid"),
+    })
 
 
 EARNED_PREMIUM_SQL = """

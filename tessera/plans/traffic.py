@@ -122,6 +122,23 @@ def hit_traffic_movers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(board, f"{folder}/leaderboard")
 
 
+def hit_referrer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each domain's distinct hits per referrer host in the 'jan' and 'apr' 30-day snapshots.
+
+    A missing or unparsable referrer is '(direct)'.  Both counts are distinct
+    hit ids aggregated per (snapshot, domain, host) first, so a hot domain is
+    spread by host and hit.
+    """
+    hits = read_table(spark, data_dir, "site_hits")
+    tagged = snap.tag_snapshot_windows(hits, HIT_SNAPSHOT_ENDS, days=30)
+    host = F.lower(F.regexp_extract("referrer", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)", 1))
+    tagged = tagged.withColumn("referrer_host", F.when(host != "", host).otherwise(F.lit("(direct)")))
+    per = tagged.groupBy("snapshot", "domain", "referrer_host").agg(F.count_distinct("hit_id").alias("hits"))
+    totals = tagged.groupBy("snapshot", "domain").agg(F.count_distinct("hit_id").alias("_all"))
+    return per.join(totals, ["snapshot", "domain"]).select(
+        "snapshot", "domain", "referrer_host", "hits", (F.col("hits") / F.col("_all")).alias("share"))
+
+
 def clean_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per hit with the domain normalised and a lateness flag; publishes the table.
 

@@ -112,3 +112,18 @@ def test_last_listing_wins_and_position_is_dense(spark):
     assert len(got) == 199
     assert got["k005"] == (199, 1)
     assert sorted(r for r, _ in got.values()) == list(range(1, 200))
+
+
+def test_read_snapshot_csvs_then_rank(spark, sf001, scratch):
+    from tessera.sources.snapshots import read_snapshots
+    rows = spark.read.parquet(f"{sf001}/domain_snapshots.parquet")
+    paths = {}
+    for label in ("jan", "apr"):
+        path = f"{scratch}/{label}"
+        (rows.where(F.col("snapshot") == label).orderBy("line_no").select("domain", "visits", "pageviews")
+         .coalesce(1).write.option("header", "true").csv(path))
+        paths[label] = path
+    read = read_snapshots(spark, paths)
+    assert read.count() == rows.where(F.col("snapshot").isin("jan", "apr")).count()
+    assert {r["snapshot"] for r in read.select("snapshot").distinct().collect()} == {"jan", "apr"}
+    assert read.where(F.col("source_file").isNull()).count() == 0

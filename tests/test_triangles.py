@@ -165,3 +165,13 @@ def test_planted_pattern_comes_back(spark):
     got = {r["dev_lag"]: r["share"] for r in pat.collect()}
     for j, s in enumerate(shares):
         assert got[3 * (j + 1)] == pytest.approx(s, rel=1e-9)
+
+
+def test_make_triangle_fills_missing_measures(spark):
+    df = spark.createDataFrame([("C", "Accident", "2024-01-01", "2024-03-31", "2024-06-30", 5)],
+                               "who string, risk_basis string, period_start string, period_end string, "
+                               "evaluation_date string, paid int")
+    cells = files.make_triangle(df, renames={"who": "cedent", "paid": "paid_loss"})
+    row = cells.first()
+    assert row["paid_loss"] == 5.0 and row["reported_loss"] is None and row["period_end"] == dt.date(2024, 3, 31)
+    assert dict(cells.dtypes)["open_claims"] == "double"
