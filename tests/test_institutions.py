@@ -84,3 +84,12 @@ def test_v_measure_golden(spark):
     from pyspark.sql import functions as F
     row = spark.range(1).select(clustering.v_measure(F.lit(0.114), F.lit(1.0)).alias("v")).first()
     assert row["v"] == pytest.approx(0.205, abs=5e-4)
+
+
+def test_dbscan_duplicates_weigh_in(spark):
+    # Made-up points: six copies of the origin form a core pile, one point sits just within eps, one far away.
+    rows = [(i, 0.0, 0.0) for i in range(1, 7)] + [(7, 9.0, 0.0), (8, 50.0, 0.0), (9, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    got = {r["id"]: (r["cluster"], r["is_core"]) for r in clustering.dbscan(df, "id", ["x", "y"], 10.0, 5).collect()}
+    assert all(got[i] == (1, True) for i in (1, 2, 3, 4, 5, 6, 9))
+    assert got[7] == (1, True) and got[8] == (-1, False)
