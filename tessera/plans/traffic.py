@@ -153,11 +153,14 @@ def clean_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ((F.unix_micros("received_ts") - F.unix_micros("event_ts")) > 3600 * 1000000).alias("is_late"),
     )
     out = write_table(cleaned, f"{folder}/hits")
+    changed = clean_key("domain") != F.col("domain")
     report = hits.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("hit_id").alias("hits"),
-        F.count_if(clean_key("domain") != F.col("domain")).alias("changed_domain_rows"),
-    ).select("rows", "hits", (F.col("rows") - F.col("hits")).alias("removed_repeats"), "changed_domain_rows")
+        F.count_if(changed).alias("changed_domain_rows"),
+        F.count_distinct(F.when(changed, F.col("domain"))).alias("changed_domains"),
+    ).select("rows", "hits", (F.col("rows") - F.col("hits")).alias("removed_repeats"), "changed_domain_rows",
+             "changed_domains")
     write_table(report, f"{folder}/report")
     return out
 
