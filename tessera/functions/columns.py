@@ -65,11 +65,6 @@ def quarter_end(start: str | Column) -> Column:
     return F.last_day(F.add_months(col(start), 2))
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round``), keeping NULL."""
-    return F.round(col(c), digits)
-
-
 def trimmed_or_null(c: str | Column) -> Column:
     """Trim white space; an empty result becomes NULL."""
     t = F.regexp_replace(col(c), r"^\s+|\s+$", "")

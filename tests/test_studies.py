@@ -90,3 +90,12 @@ def test_forest_held_out_accuracy_at_larger_scale(spark):
     labels = areas.vote_train_test_split(spark, d).collect()
     overall = max(sum(r["winner"] == w for r in labels) for w in "ab") / len(labels)
     assert sum(f["accuracy"] for f in folds) / len(folds) >= overall + 0.05
+
+
+def test_hash_split_ignores_partitioning(spark):
+    df = spark.range(4000).withColumnRenamed("id", "area_id")
+    a = {r["area_id"]: r["split"] for r in evaluation.hash_split(df, "area_id").collect()}
+    b = {r["area_id"]: r["split"] for r in evaluation.hash_split(df.repartition(17), "area_id").collect()}
+    assert a == b
+    share = sum(v == "test" for v in a.values()) / len(a)
+    assert 0.2 < share < 0.3

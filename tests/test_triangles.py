@@ -13,7 +13,6 @@ from tessera.operators import triangles as tri
 from tessera.operators import views
 from tessera.plans import triangles as plans
 from tessera.sources import triangle_files as files
-from tessera.sources.schemas import TRIANGLE_CELLS
 from tests.conftest import assert_matches_sql, assert_rows_equal, duck_rows
 
 SQL_CASES = [
