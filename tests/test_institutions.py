@@ -93,3 +93,70 @@ def test_dbscan_duplicates_weigh_in(spark):
     got = {r["id"]: (r["cluster"], r["is_core"]) for r in clustering.dbscan(df, "id", ["x", "y"], 10.0, 5).collect()}
     assert all(got[i] == (1, True) for i in (1, 2, 3, 4, 5, 6, 9))
     assert got[7] == (1, True) and got[8] == (-1, False)
+
+
+def brute_ward(pts: dict[int, tuple]) -> list[tuple]:
+    clusters = {i: (1, tuple(p)) for i, p in pts.items()}
+    merges = []
+    while len(clusters) > 1:
+        best = None
+        ids = sorted(clusters)
+        for x in range(len(ids)):
+            for y in range(x + 1, len(ids)):
+                a, b = ids[x], ids[y]
+                (sa, ca), (sb, cb) = clusters[a], clusters[b]
+                d = math.sqrt(2 * sa * sb / (sa + sb) * sum((u - v) ** 2 for u, v in zip(ca, cb)))
+                cand = (d, a, b)
+                if best is None or cand < best:
+                    best = cand
+        d, a, b = best
+        (sa, ca), (sb, cb) = clusters.pop(a), clusters.pop(b)
+        clusters[a] = (sa + sb, tuple((u * sa + v * sb) / (sa + sb) for u, v in zip(ca, cb)))
+        merges.append((len(merges) + 1, a, b, d, sa + sb))
+    return merges
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ward_brute_force(spark, scale):
+    from tests.conftest import data_root
+    d = f"{data_root()}/{scale}"
+    expected = brute_ward(_points(d))
+    got = [tuple(r) for r in institutions.ward_merge_tree(spark, d).orderBy("step").collect()]
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:3] == e[:3] and g[4] == e[4] and math.isclose(g[3], e[3], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_ward_ties_and_duplicates(spark):
+    from tessera.operators import hierarchy
+    # Made-up points: three copies of one point, two copies of another, and a square with equal sides.
+    rows = [(5, 0.0, 0.0), (2, 0.0, 0.0), (9, 0.0, 0.0), (7, 100.0, 0.0), (3, 100.0, 0.0),
+            (20, 500.0, 500.0), (21, 510.0, 500.0), (22, 500.0, 510.0), (23, 510.0, 510.0)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    expected = brute_ward({r[0]: r[1:] for r in rows})
+    got = [tuple(r) for r in hierarchy.ward_tree(df, "id", ["x", "y"]).orderBy("step").collect()]
+    assert [g[:3] for g in got] == [e[:3] for e in expected]
+    assert all(math.isclose(g[3], e[3], abs_tol=1e-9) and g[4] == e[4] for g, e in zip(got, expected))
+
+
+def test_cut_and_agreement(spark, sf001):
+    merges = institutions.ward_merge_tree(spark, sf001).collect()
+    cut = {r["institution_id"]: (r["cluster"], r["cluster_size"]) for r in institutions.cut_merge_tree(spark, sf001).collect()}
+    parent = {i: i for i in cut}
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+    for m in merges:
+        if m["distance"] <= institutions.CUT_DISTANCE:
+            a, b = find(m["left"]), find(m["right"])
+            parent[max(a, b)] = min(a, b)
+    groups: dict = {}
+    for i in cut:
+        groups.setdefault(find(i), []).append(i)
+    for root, members in groups.items():
+        for i in members:
+            assert cut[i] == (min(members), len(members))
+    agree = institutions.cluster_agreement(spark, sf001).first()
+    assert agree["n"] == len(cut) and 0 <= agree["homogeneity"] <= 1 and 0 <= agree["completeness"] <= 1
