@@ -22,6 +22,9 @@ from tessera.operators.clustering import connected_min_labels, points, widest_fe
 from tessera.operators.ranking import ordered_position
 from tessera.session import checkpoint_root
 
+BROADCAST_CLUSTERS = 200_000
+"""Active clusters up to this count (id, size and a few doubles each) are broadcast to the round's joins."""
+
 
 def _ward(features: Sequence[str]) -> Column:
     sq = sum(((F.col(f"a_{f}") - F.col(f"b_{f}")) ** 2 for f in features), F.lit(0.0))
@@ -49,7 +52,7 @@ def _duplicate_merges(pts: DataFrame, key: str, features: Sequence[str]) -> tupl
 
 
 def _nearest(active: DataFrame, features: Sequence[str], grid: Sequence[str], cell: float,
-             cached: list[DataFrame], max_levels: int = 64) -> tuple[DataFrame, int]:
+             cached: list[DataFrame], small: bool, max_levels: int = 64) -> tuple[DataFrame, int]:
     """Each active cluster's nearest neighbour (id, nn, d), ties by (smaller id, larger id) of the pair.
 
     Returns the neighbours and the number of grid levels that were needed.
@@ -67,6 +70,7 @@ def _nearest(active: DataFrame, features: Sequence[str], grid: Sequence[str], ce
             *[c for c in a.columns], *[(F.col(f"_a{i}") + F.col("_o")[i]).alias(f"_c{i}") for i in range(len(grid))])
         b = active.select(*[F.col(c).alias(f"b_{c}") for c in ["id", "size", *features]],
                           *[c.alias(f"_c{i}") for i, c in enumerate(cells)])
+        b = F.broadcast(b) if small else b
         pairs = a.join(b, [f"_c{i}" for i in range(len(grid))]).where(F.col("a_id") != F.col("b_id"))
         scored = pairs.select("a_id", F.struct(_ward(features).alias("d"), F.least("a_id", "b_id").alias("lo"),
                                                 F.greatest("a_id", "b_id").alias("hi"),
@@ -107,13 +111,16 @@ def ward_tree(df: DataFrame, key: str, features: Sequence[str], max_rounds: int
     for _ in range(max_rounds):
         if n <= 1:
             break
-        nn, levels = _nearest(active, features, grid, cell, cached)
+        small = n <= BROADCAST_CLUSTERS
+        nn, levels = _nearest(active, features, grid, cell, cached, small)
         cell *= 2.0 ** (levels - 1)
         mutual = nn.alias("x").join(nn.alias("y"), (F.col("x.nn") == F.col("y.id")) & (F.col("y.nn") == F.col("x.id")))
         pairs = mutual.where(F.col("x.id") < F.col("y.id")).select(
             F.col("x.id").alias("left"), F.col("y.id").alias("right"), F.col("x.d").alias("distance"))
         left = active.select(*[F.col(c).alias(f"l_{c}") for c in ["id", "size", *features]])
         right = active.select(*[F.col(c).alias(f"r_{c}") for c in ["id", "size", *features]])
+        if small:
+            left, right = F.broadcast(left), F.broadcast(right)
         merged = pairs.join(left, F.col("left") == F.col("l_id")).join(right, F.col("right") == F.col("r_id"))
         total = F.col("l_size") + F.col("r_size")
         merged = merged.select(
