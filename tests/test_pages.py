@@ -22,6 +22,7 @@ def test_matches_sql(spark, sf001, odd, name, sql):
 
 
 def test_script_text_never_reaches_excerpt(spark):
+    # Made-up page: a script holding a closing tag, a style block, a comment and odd casing.
     html = ('<HTML lang="FR"><head><TITLE>  A <b>b</b>  </TITLE><Script type="x">var t="</p>";</SCRIPT>'
             '<style>p{}</style></head><body><!-- hidden --><p>One &amp;\n two</p><p>three</p></body></html>')
     df = spark.createDataFrame([(1, "https://User@Host.Example.org:8080/fr/x/index.html?q=1#f", html),
@@ -36,6 +37,7 @@ def test_script_text_never_reaches_excerpt(spark):
 
 
 def test_latest_limits_before_filter(spark):
+    # Made-up dated documents, every second one a draft.
     rows = [(i, f"2026-01-{i:02d}", i % 2 == 0) for i in range(1, 11)]
     df = spark.createDataFrame(rows, "page_id long, date string, draft boolean")
     got = [r["page_id"] for r in pg.latest_documents(df, n=4).collect()]

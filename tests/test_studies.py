@@ -45,6 +45,7 @@ def test_attach(spark, sf001, odd, scratch):
 
 
 def test_report_reproduces_published_matrix(spark):
+    # Made-up cases that reproduce a published confusion matrix: TP 52, FN 71, FP 15, TN 641.
     rows = [(1, 1)] * 52 + [(1, 0)] * 71 + [(0, 1)] * 15 + [(0, 0)] * 641
     df = spark.createDataFrame(rows, "actual int, predicted int")
     rep = {r["class"]: r for r in evaluation.class_report(df, [], "actual", "predicted", [("1", 1), ("0", 0)]).collect()}
@@ -58,6 +59,7 @@ def test_report_reproduces_published_matrix(spark):
 
 
 def test_top_names_tie_break(spark):
+    # Made-up name counts with a four-way tie for fourth place.
     names = ["Blue"] * 10 + ["King"] * 8 + ["Rocky"] * 7 + ["Max", "Nino", "Zeus", "Charlie"] * 6
     df = spark.createDataFrame([(n, " m") for n in names], "name string, sex string")
     from tessera.operators import tabulate

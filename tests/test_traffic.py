@@ -102,7 +102,7 @@ def test_comparison_edges(spark):
 
 
 def test_last_listing_wins_and_position_is_dense(spark):
-    # Made-up listing where 'x' appears twice; the later line carries the corrected figure.
+    # Made-up listing where 'k005' appears twice; the later line carries the corrected figure.
     rows = [("s", "f", i, f"k{i:03d}", 1000 - i, i) for i in range(1, 200)] + [("s", "f", 500, " K005", 1, 1)]
     df = spark.createDataFrame(rows, "snapshot string, source_file string, line_no int, domain string, visits long, pageviews long")
     ranked = snap.snapshot_ranks(df.repartition(7))

@@ -104,6 +104,7 @@ def _cells(spark, rows):
 
 
 def test_golden_first_period(spark):
+    # Made-up cells of one period that skip lags on purpose.
     d = dt.date
     p = ("C", "Accident", d(2023, 1, 1), d(2023, 3, 31))
     rows = [
@@ -130,6 +131,7 @@ def test_golden_first_period(spark):
 
 
 def test_zero_values_give_null_factor_and_ratio(spark):
+    # Made-up cells with zero premium and zero paid loss.
     d = dt.date
     p = ("C", "Report", d(2024, 1, 1), d(2024, 3, 31))
     rows = [(*p, d(2024, 6, 30), 0.0, 0.0, 5.0, None, None), (*p, d(2025, 6, 30), 0.0, 10.0, 12.0, None, None)]
@@ -149,6 +151,7 @@ def test_grid_shape_without_data(spark):
 
 
 def test_planted_pattern_comes_back(spark):
+    # Made-up triangle whose paid losses follow a planted development pattern exactly.
     shares = [0.10, 0.22, 0.34, 0.45, 0.55, 0.63, 0.71, 0.78, 0.84, 0.89, 0.93, 0.96]
     rows = []
     for i in range(12):
@@ -167,6 +170,7 @@ def test_planted_pattern_comes_back(spark):
 
 
 def test_make_triangle_fills_missing_measures(spark):
+    # Made-up table with its own column names and one measure.
     df = spark.createDataFrame([("C", "Accident", "2024-01-01", "2024-03-31", "2024-06-30", 5)],
                                "who string, risk_basis string, period_start string, period_end string, "
                                "evaluation_date string, paid int")
