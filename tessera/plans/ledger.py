@@ -88,6 +88,27 @@ def ledger_reserve_movement(spark: SparkSession, data_dir: str, earlier: dt.date
     })
 
 
+def ultimate_loss_ratio_by_program(spark: SparkSession, data_dir: str, earlier: dt.date = dt.date(2025, 12, 31),
+                                   later: dt.date = AS_OF) -> DataFrame:
+    """Premium-weighted projected ultimate loss ratio per program and accident year, at two as-of dates.
+
+    ratio = 100 * sum(ultimate loss) / sum(earned premium) over the accident
+    quarters of the year that have both; ``change`` is the later ratio minus
+    the earlier one.
+    """
+    def at(as_of: dt.date, tag: str) -> DataFrame:
+        triangle = _triangles(spark, data_dir, as_of)
+        proj = _project(triangle, tri.development_pattern(triangle, "paid_loss", 3, 1.0, SLICE))
+        usable = proj.where(F.col("ultimate_loss").isNotNull() & F.col("earned_premium").isNotNull())
+        per = usable.groupBy("program", F.year("period_start").alias("accident_year")).agg(
+            F.sum("ultimate_loss").alias("_u"), F.sum("earned_premium").alias("_p"))
+        return per.select("program", "accident_year",
+                          F.try_divide(F.lit(100.0) * F.col("_u"), F.nullif(F.col("_p"), F.lit(0.0))).alias(tag))
+
+    both = at(earlier, "earlier_lr").join(at(later, "later_lr"), ["program", "accident_year"], "full")
+    return both.withColumn("change", F.col("later_lr") - F.col("earlier_lr"))
+
+
 EARNED_PREMIUM_SQL = """
 SELECT program, CAST(date_trunc('quarter', earned_month) AS DATE) AS period_start, sum(earned_premium),
        count(DISTINCT policy_id), count(*)
