@@ -301,6 +301,20 @@ SELECT * FROM (
   FROM cmp) WHERE position <= 20
 """
 
+HIT_REFERRER_MIX_SQL = f"""
+WITH tagged AS (
+  SELECT CASE WHEN event_ts < TIMESTAMPTZ '2026-01-31 00:00:00+00' THEN 'jan' ELSE 'apr' END AS snapshot,
+         {_DOMAIN_KEY} AS domain, hit_id,
+         coalesce(nullif(lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)), ''),
+                  '(direct)') AS referrer_host
+  FROM site_hits
+  WHERE (event_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-01-31 00:00:00+00')
+     OR (event_ts >= TIMESTAMPTZ '2026-03-31 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-04-30 00:00:00+00')),
+per AS (SELECT snapshot, domain, referrer_host, count(DISTINCT hit_id) AS hits FROM tagged GROUP BY ALL),
+tot AS (SELECT snapshot, domain, count(DISTINCT hit_id) AS n FROM tagged GROUP BY ALL)
+SELECT snapshot, domain, referrer_host, hits, hits / n FROM per JOIN tot USING (snapshot, domain)
+"""
+
 CLEAN_SITE_HITS_SQL = f"""
 SELECT DISTINCT ON (hit_id) hit_id, event_ts, received_ts, {_DOMAIN_KEY} AS domain, visitor_id, visit_id,
        hit_type, path, (epoch_us(received_ts) - epoch_us(event_ts)) > 3600000000 AS is_late

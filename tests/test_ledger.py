@@ -78,3 +78,23 @@ def test_open_claims_follow_status_changes(spark):
     assert [got[k]["paid_loss"] for k in sorted(got)] == [0.0, 40.0, 40.0, 40.0]
     assert [got[k]["reported_loss"] for k in sorted(got)] == [100.0, 140.0, 150.0, 150.0]
     assert [got[k]["dev_lag"] for k in sorted(got)] == [0, 3, 6, 9]
+
+
+def test_movement_and_ratio_agree_with_projection(spark, sf001, scratch):
+    import datetime as dt
+    later = {(r["program"], r["period_start"]): r for r in
+             ledger.reserve_projection(spark, sf001, out_dir=f"{scratch}/later").collect()}
+    earlier = {(r["program"], r["period_start"]): r for r in
+               ledger.reserve_projection(spark, sf001, out_dir=f"{scratch}/earlier", as_of=dt.date(2025, 12, 31)).collect()}
+    for r in ledger.ledger_reserve_movement(spark, sf001).collect():
+        key = (r["program"], r["period_start"])
+        assert r["later_ultimate"] == later[key]["ultimate_loss"]
+        assert r["earlier_ultimate"] == (earlier[key]["ultimate_loss"] if key in earlier else None)
+    ratios = {(r["program"], r["accident_year"]): r for r in ledger.ultimate_loss_ratio_by_program(spark, sf001).collect()}
+    sums: dict = {}
+    for (program, start), row in later.items():
+        if row["ultimate_loss"] is not None and row["earned_premium"] is not None:
+            u, p = sums.get((program, start.year), (0.0, 0.0))
+            sums[(program, start.year)] = (u + row["ultimate_loss"], p + row["earned_premium"])
+    for key, (u, p) in sums.items():
+        assert math.isclose(ratios[key]["later_lr"], 100 * u / p, rel_tol=1e-9)

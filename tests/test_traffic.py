@@ -125,3 +125,8 @@ def test_read_snapshot_csvs_then_rank(spark, sf001, scratch):
     assert read.count() == rows.where(F.col("snapshot").isin("jan", "apr")).count()
     assert {r["snapshot"] for r in read.select("snapshot").distinct().collect()} == {"jan", "apr"}
     assert read.where(F.col("source_file").isNull()).count() == 0
+
+
+def test_hit_referrer_mix(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(traffic.hit_referrer_mix(spark, d), traffic.HIT_REFERRER_MIX_SQL, d)
