@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.words import batches_of
 
@@ -151,7 +152,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "piece_ids"])
 
     docs = docs.drop("piece_ids").withColumn("text", F.col("text").cast("string"))
-    return docs.mapInArrow(encode, docs.schema.add("piece_ids", "array<int>"))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
@@ -167,4 +168,4 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
                                                  names=[*part.schema.names, "decoded"])
 
     rows = rows.drop("decoded")
-    return rows.mapInArrow(decode, rows.schema.add("decoded", "string"))
+    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
