@@ -11,7 +11,9 @@ and data bytes, and ``ranks`` with the id of each rank.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from tessera.llm.stages import stored
 from tessera.llm.words import batches_of, text_bytes
 
 BLOCK_IDS = 1 << 20
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 1_500_000
 
 #: The four lengths (less one) that each control byte stands for.
 _LENGTHS = np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3
@@ -33,8 +35,9 @@ class WordTokenizer:
     """Token ids of texts with a tokenizer whose tokens never span white space.
 
     Each distinct word is encoded once and remembered, which gives the ids of the whole text several times
-    faster.  Unseen words are encoded together, with a mark between them.  If the tokenizer also ignores case
-    and parts letters from punctuation, ``Word`` and ``word,`` share the work for ``word``.
+    faster.  If the tokenizer also ignores case and parts letters from punctuation, ``Word`` and ``word,`` share
+    the work for ``word``, and words of letters go straight to the vocabulary's merges.  Other unseen words are
+    encoded together, with a mark between them.
     """
 
     MARK = "§"
@@ -44,12 +47,16 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.code, self.kind = ("H", "<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
         self.known: dict[bytes, bytes] = {}
         mark = self._ids(self.MARK)
         self.mark = mark[0] if len(mark) == 1 else None
         if self._ids("one two\nthree") != self._ids("one") + self._ids("two") + self._ids("three"):
             raise ValueError(f"tokens of {path} depend on the white space around words")
         self.parted = self._ids("(One),") == self._ids("(") + self._ids("one") + self._ids("),")
+        self.model, self.letters = self.tokenizer.model, {}
+        self.parted = self.parted and all(self._merged(w.encode()) == array(self.code, self._ids(w)).tobytes()
+                                          for w in ("a", "übermäßig", "Étonnante", "internationalisation"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -65,6 +72,17 @@ class WordTokenizer:
         at = word.index(inner)
         return word[:at], inner.lower(), word[at + len(inner):]
 
+    def _merged(self, word: bytes) -> bytes | None:
+        """The ids of a word of letters without the steps that only matter for other text."""
+        text = word.decode()
+        lower = text.lower()
+        if not lower.isalpha() or "Σ" in text or not is_normalized("NFC", text):
+            return None
+        for letter in set(lower).difference(self.letters):
+            self.letters[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        spelled = lower if lower.isascii() else "".join([self.letters[c] for c in lower])
+        return array(self.code, [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
     def learn(self, words: list[bytes]) -> None:
         """Remember the ids of ``words``."""
         parts = {w: p for w in words if (p := self._parts(w))}
@@ -74,21 +92,24 @@ class WordTokenizer:
             self.known[word] = b"".join([self.known[x] for x in three if x])
 
     def _learn(self, words: list[bytes]) -> None:
+        if self.parted:
+            self.known.update((w, ids) for w in words if (ids := self._merged(w)) is not None)
+            words = [w for w in words if w not in self.known]
         plain = [w for w in words if self.MARK.encode() not in w] if self.mark is not None else []
         for begin in range(0, len(plain), 5000):
             part = plain[begin:begin + 5000]
-            ids = np.array(self._ids(f" {self.MARK} ".join(w.decode() for w in part)), dtype="<u4")
+            ids = np.array(self._ids(f" {self.MARK} ".join(w.decode() for w in part)), dtype=self.kind)
             cuts = np.flatnonzero(ids == self.mark)
             if len(cuts) == len(part) - 1:
-                data = ids.tobytes()
-                edges = [-4, *(cuts * 4).tolist(), len(data)]
-                self.known.update((w, data[a + 4:b]) for w, a, b in zip(part, edges, edges[1:]))
+                data, size = ids.tobytes(), ids.itemsize
+                edges = [-size, *(cuts * size).tolist(), len(data)]
+                self.known.update((w, data[a + size:b]) for w, a, b in zip(part, edges, edges[1:]))
         for word in words:
             if word not in self.known:
-                self.known[word] = np.array(self._ids(word.decode()), dtype="<u4").tobytes()
+                self.known[word] = array(self.code, self._ids(word.decode())).tobytes()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text as little-endian integers of type ``kind``."""
         data, offsets = text_bytes(texts)
         data = data.tobytes()
         words = [data[a:b].split() for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
@@ -105,30 +126,31 @@ def _encode(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _tokenizers:
             _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
-        shard, place, end = TaskContext.get().partitionId(), 0, np.array([end_id], dtype="<u4").tobytes()
+        tokenizer = _tokenizers[tokenizer_file]
+        shard, place, end = TaskContext.get().partitionId(), 0, np.array([end_id], dtype=tokenizer.kind).tobytes()
         for batch in batches:
             for part in batches_of(batch, "text"):
-                ids = [x + end for x in _tokenizers[tokenizer_file].encode(part["text"])]
-                sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                narrow = [np.frombuffer(x, "<u4") for x in ids]
-                narrow = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else x.tobytes() for x in narrow]
+                ids = [x + end for x in tokenizer.encode(part["text"])]
+                sizes = np.array([len(x) // len(end) for x in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(part), shard, np.int32)), pa.array(place + np.cumsum(sizes) - sizes),
-                     part["doc_id"], pa.array(sizes), pa.array(narrow, pa.binary())],
+                     part["doc_id"], pa.array(sizes), pa.array(ids, pa.binary())],
                     names=["shard", "place", "doc_id", "n_tokens", "ids"])
                 place += int(sizes.sum())
     return encode
 
 
-def _wide(ids: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype(np.uint32)
+def _joined(ids: list[bytes], sizes: list[int]) -> np.ndarray:
+    """The ids of several documents in a row."""
+    return np.frombuffer(b"".join(ids), "<u2" if len(ids[0]) == 2 * sizes[0] else "<u4")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids, n in zip(batch["ids"].to_pylist(), batch["n_tokens"].to_pylist()):
-            counts = np.bincount(_wide(ids, n), minlength=len(total))
+        for begin in range(0, len(batch), 1000):
+            part = batch.slice(begin, 1000)
+            counts = np.bincount(_joined(part["ids"].to_pylist(), part["n_tokens"].to_pylist()), minlength=len(total))
             counts[:len(total)] += total
             total = counts
     used = np.flatnonzero(total)
@@ -164,7 +186,7 @@ def _pack_blocks(shared):
         ranks, shard_starts = shared.value
 
         def block(rows: list) -> pa.RecordBatch:
-            control, data = pack(ranks[np.concatenate([_wide(r[4], r[3]) for r in rows])])
+            control, data = pack(ranks[_joined([r[4] for r in rows], [r[3] for r in rows])])
             return pa.RecordBatch.from_arrays([
                 pa.array([shard_starts[rows[0][0]] + rows[0][1]], pa.int64()), pa.array([[r[2] for r in rows]], pa.list_(pa.int64())),
                 pa.array([[r[3] for r in rows]], pa.list_(pa.int64())), pa.array([control], pa.binary()), pa.array([data], pa.binary()),
