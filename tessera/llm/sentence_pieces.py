@@ -74,7 +74,26 @@ class PieceTransducer:
         return self.steps[left, right]
 
     def path(self, word: str) -> list[str]:
-        """The pieces on the shortest path through ``word``; a character without a piece stands for itself."""
+        """The pieces on the shortest path through ``word``; a character without a piece stands for itself.
+
+        The longest free piece at each step mostly leads to the end; only if it doesn't, the search turns back.
+        """
+        pieces, steps, size = self.pieces, self.steps, len(word)
+        at, last, out = 0, "", []
+        while at < size:
+            for end in range(min(size, at + self.longest), at, -1):
+                piece = word[at:end]
+                if piece in pieces:
+                    free = steps.get((last, piece))
+                    if free or free is None and self._free(last, piece):
+                        break
+            else:
+                return self._search(word)
+            out.append(piece)
+            at, last = end, piece
+        return out
+
+    def _search(self, word: str) -> list[str]:
         ends, chosen, dead = [0], [""], set()
         options = [self._arcs(word, 0, "")]
         while ends[-1] < len(word):
