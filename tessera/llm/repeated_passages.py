@@ -138,13 +138,14 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed", "places").withColumn("text", F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     marks = stored(texts.mapInArrow(_marks, "doc_id long, mark long, place int"), "marks")
-    common = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    # Counts are written before they are joined, so that Spark can split the rows of a very common mark.
+    common = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "common_marks")
     places = marks.join(common, "mark").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     passages = stored(texts.join(places, "doc_id").mapInArrow(
         _passages, "doc_id long, digest long, place int"), "passages")
 
-    first = passages.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(passages.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first_passages")
     later = passages.join(first, "digest").where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + PASSAGE_WORDS))
     cuts = stored(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "cuts")
