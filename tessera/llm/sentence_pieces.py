@@ -4,8 +4,7 @@ The transducer is compiled from the normaliser (a space in front, every space as
 vocabulary's pieces, and bytes for characters that no piece has.  A path through it reads a text and writes
 pieces.  The step from one piece to the next weighs 0 if the vocabulary's merges keep the two apart and
 infinity if they would join them differently, so exactly one path has a finite weight, the library's own
-result.  Composed with a text, the transducer is searched longest piece first; the first complete path weighs 0
-and is the shortest in the tropical semiring.
+result.  Composed with a text, the shortest path in the tropical semiring is found from left to right.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ MAX_KNOWN_WORDS = 1_000_000
 MAX_KNOWN_LENGTH = 64
 
 _SPACE = "▁"
-_WORDS = re.compile(r" *[^ \n]+| +|\n")
+_MARKS = ".,;:!?|&*%$#()"
 
 
 class PieceTransducer:
@@ -49,6 +48,10 @@ class PieceTransducer:
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         if any("\n" in p or " " in p.lstrip(" ") for p in self.pieces):
             raise ValueError(f"{path} has pieces that span words")
+        # No merge joins a letter to a mark after it unless a piece holds both, so plain words end there too.
+        held = {b for p in self.pieces for a, b in zip(p, p[1:]) if a.isalnum()}
+        ends = "".join(re.escape(m) for m in _MARKS if m not in held)
+        self.words = re.compile((rf" *[^\W_]+(?=[{ends}])|" if ends else "") + r" *[^ \n]+| +|\n").findall
         self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self.written = [b""] * len(ids)
@@ -56,62 +59,70 @@ class PieceTransducer:
             self.written[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
+        self.growths: dict[str, tuple | None] = {}
         self.steps: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def _free(self, left: str, right: str) -> bool:
-        """Whether merging the letters of two neighbours, best score first, ends in just these two pieces."""
-        if (left, right) not in self.steps:
-            parts = list(left + right)
+    def _growth(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How merging the letters of ``piece``, best score first, builds it: the score of each merge, and the
+        first and last part before each and at the end.  None if the merges end in something else."""
+        if piece not in self.growths:
+            parts, scores, firsts, lasts = list(piece), [], [piece[0]], [piece[-1]]
             while len(parts) > 1:
-                joined = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
-                best = max((s for s in joined if s is not None), default=None)
-                if best is None:
+                joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                scores.append(max(joined))
+                at = joined.index(scores[-1])
+                if scores[-1] == -np.inf:
                     break
-                at = joined.index(best)
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            self.steps[left, right] = parts == [x for x in (left, right) if x]
-        return self.steps[left, right]
+                firsts.append(parts[0])
+                lasts.append(parts[-1])
+            self.growths[piece] = (scores, firsts, lasts) if len(parts) == 1 else None
+        return self.growths[piece]
+
+    def _free(self, left: str, right: str) -> bool:
+        """Whether both pieces grow side by side without a better merge across their border."""
+        one, two = self._growth(left) if left else ([], [""], [""]), self._growth(right)
+        free = bool(one and two)
+        i = j = 0
+        while free and left:
+            across = self.scores.get(one[2][i] + two[1][j], -np.inf)
+            ahead = one[0][i] if i < len(one[0]) else -np.inf
+            behind = two[0][j] if j < len(two[0]) else -np.inf
+            if ahead == behind == -np.inf:
+                free = across == -np.inf
+                break
+            if ahead >= behind:  # of equal scores the leftmost merges first
+                free, i = across <= ahead, i + 1
+            else:
+                free, j = across < behind, j + 1
+        self.steps[left, right] = free
+        return free
 
     def path(self, word: str) -> list[str]:
         """The pieces on the shortest path through ``word``; a character without a piece stands for itself.
 
-        The longest free piece at each step mostly leads to the end; only if it doesn't, the search turns back.
+        From left to right, each position keeps the last piece of the one path of finite weight that ends there.
         """
-        pieces, steps, size = self.pieces, self.steps, len(word)
-        at, last, out = 0, "", []
-        while at < size:
-            for end in range(min(size, at + self.longest), at, -1):
-                piece = word[at:end]
-                if piece in pieces:
-                    free = steps.get((last, piece))
-                    if free or free is None and self._free(last, piece):
-                        break
-            else:
-                return self._search(word)
-            out.append(piece)
-            at, last = end, piece
-        return out
-
-    def _search(self, word: str) -> list[str]:
-        ends, chosen, dead = [0], [""], set()
-        options = [self._arcs(word, 0, "")]
-        while ends[-1] < len(word):
-            piece = next((p for p in options[-1] if (ends[-1] + len(p), p) not in dead), None)
-            if piece is None:
-                dead.add((ends.pop(), chosen.pop()))
-                options.pop()
-            else:
-                ends.append(ends[-1] + len(piece))
-                chosen.append(piece)
-                options.append(self._arcs(word, ends[-1], piece))
-        return chosen[1:]
-
-    def _arcs(self, word: str, at: int, last: str) -> Iterator[str]:
-        for end in range(min(len(word), at + self.longest), at, -1):
-            piece = word[at:end]
-            if (end == at + 1 or piece in self.pieces) and self._free(last, piece):
-                yield piece
+        pieces, steps, longest = self.pieces, self.steps, self.longest
+        last: list[str | None] = [""]
+        for end in range(1, len(word) + 1):
+            found = None
+            for start in range(end - longest if end > longest else 0, end):
+                piece = word[start:end]
+                if piece in pieces or start == end - 1:
+                    before = last[start]
+                    if before is not None:
+                        free = steps.get((before, piece))
+                        if free or free is None and self._free(before, piece):
+                            found = piece
+                            break
+            last.append(found)
+        out, end = [], len(word)
+        while end:
+            out.append(last[end])
+            end -= len(out[-1])
+        return out[::-1]
 
     def _word(self, word: str) -> bytes:
         ids = []
@@ -123,7 +134,7 @@ class PieceTransducer:
         """Ids as 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
-        words = _WORDS.findall(self.prefix + text.replace(_SPACE, " "))
+        words = self.words(self.prefix + text.replace(_SPACE, " "))
         known = self.known
         try:
             return b"".join([known[w] for w in words])
@@ -132,6 +143,7 @@ class PieceTransducer:
                 known.clear()
             if len(self.steps) > MAX_KNOWN_WORDS:
                 self.steps.clear()
+                self.growths.clear()
             out = []
             for word in words:
                 ids = known.get(word)
