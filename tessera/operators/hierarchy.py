@@ -14,6 +14,7 @@ large.  Identical points are merged first, in closed form.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def _duplicate_merges(pts: DataFrame, key: str, features: Sequence[str]) -> tupl
 
 
 def _nearest(active: DataFrame, features: Sequence[str], grid: Sequence[str], cell: float,
-             cached: list[DataFrame], small: bool, max_levels: int = 64) -> tuple[DataFrame, int]:
+             cached: list[DataFrame], small: bool) -> tuple[DataFrame, int]:
     """Each active cluster's nearest neighbour (id, nn, d), ties by (smaller id, larger id) of the pair.
 
     Returns the neighbours and the number of grid levels that were needed.
@@ -60,8 +61,7 @@ def _nearest(active: DataFrame, features: Sequence[str], grid: Sequence[str], ce
     resolved = None
     todo = active
     size = cell
-    levels = 0
-    for levels in range(1, max_levels + 1):
+    for levels in count(1):
         cells = [F.floor(F.col(g) / size).cast("long") for g in grid]
         a = todo.select(*[F.col(c).alias(f"a_{c}") for c in ["id", "size", *features]],
                         *[c.alias(f"_a{i}") for i, c in enumerate(cells)])
@@ -89,7 +89,7 @@ def _nearest(active: DataFrame, features: Sequence[str], grid: Sequence[str], ce
     return resolved, levels
 
 
-def ward_tree(df: DataFrame, key: str, features: Sequence[str], max_rounds: int = 100_000) -> DataFrame:
+def ward_tree(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Merge steps (step, left, right, distance, size) of Ward clustering on unscaled features.
 
     left and right are the smallest member ids of the merged clusters
@@ -108,9 +108,7 @@ def ward_tree(df: DataFrame, key: str, features: Sequence[str], max_rounds: int
     cell = max(max(span[g] or 0.0 for g in grid) / max(n ** 0.25, 1.0), 1e-9)
     cached: list[DataFrame] = []
     found = [dup_merges]
-    for _ in range(max_rounds):
-        if n <= 1:
-            break
+    while n > 1:
         small = n <= BROADCAST_CLUSTERS
         nn, levels = _nearest(active, features, grid, cell, cached, small)
         cell *= 2.0 ** (levels - 1)

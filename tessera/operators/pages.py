@@ -60,7 +60,7 @@ def page_metadata(pages: DataFrame, default_lang: str = "en") -> DataFrame:
     """Canonical URL, host, language and title, each with fallbacks."""
     segs = path_segments("url")
     canonical = F.regexp_replace(F.regexp_replace("url", r"[?#].*$", ""), r"index\.html$", "")
-    html_lang = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([^\"'\s>]+)", 1))
+    html_lang = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([^\"'\s>]+)", 1))
     first = F.try_element_at(segs, F.lit(1))
     path_lang = F.when(first.rlike(r"^[A-Za-z]{2}$"), F.lower(first))
     title = plain_text(F.regexp_extract("html", r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))

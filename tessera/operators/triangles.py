@@ -57,26 +57,26 @@ def rejected_submissions(cells: DataFrame) -> DataFrame:
         "reason", F.lit("evaluation_before_period_end"))
 
 
-def current_cells(submissions: DataFrame, slice_cols: Sequence[str] = SLICE) -> DataFrame:
+def current_cells(submissions: DataFrame, slice_cols: Sequence[str] = SLICE, with_row_id: bool = False) -> DataFrame:
     """Merge submitted cells into the current table: the latest submission per cell wins.
 
     Latest means greatest ``received_ts``, then greatest ``cell_row_id``.
     Rows evaluated before their period end are left out (see
     :func:`rejected_submissions`).  The merge is idempotent and order-free,
-    so it can be re-run over the union of the current table and a new batch.
+    so it can be re-run over the union of the current table and a new batch, if that
+    table was made ``with_row_id``, which decides between equal times.
     """
     valid = submissions.where(F.col("evaluation_date") >= F.col("period_end"))
     seq = ["received_ts", "cell_row_id"] if "cell_row_id" in submissions.columns else ["received_ts"]
-    merged = latest_per_key(valid, cell_key(slice_cols), seq, [*MEASURES, "received_ts"])
-    return round_measures(merged).select(*cell_key(slice_cols), *MEASURES, "received_ts")
+    kept = [*MEASURES, "received_ts", *(["cell_row_id"] if with_row_id else [])]
+    merged = latest_per_key(valid, cell_key(slice_cols), seq, kept)
+    return round_measures(merged).select(*cell_key(slice_cols), *kept)
 
 
 def merge_cells(current: DataFrame, batch: DataFrame, slice_cols: Sequence[str] = SLICE) -> DataFrame:
     """Upsert a batch of submissions into an existing current-cell table."""
-    cols = [*cell_key(slice_cols), *MEASURES, "received_ts"]
-    both = current.select(*cols, F.lit(None).cast("long").alias("cell_row_id")).unionByName(
-        batch.select(*cols, "cell_row_id"))
-    return current_cells(both, slice_cols)
+    cols = [*cell_key(slice_cols), *MEASURES, "received_ts", "cell_row_id"]
+    return current_cells(current.select(*cols).unionByName(batch.select(*cols)), slice_cols, with_row_id=True)
 
 
 def as_of(cells: DataFrame, date: dt.date | str) -> DataFrame:

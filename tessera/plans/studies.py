@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import trimmed_or_null
 from tessera.operators import evaluation
 from tessera.operators import forecasts as fc
 from tessera.operators import tabulate as tab
@@ -15,7 +14,8 @@ MARKET_SOURCE = "market_odds"
 
 
 def _sex(c: str = "sex"):
-    return F.upper(trimmed_or_null(c))
+    """Trimmed and upper-cased; a blank stays apart from NULL."""
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def forecast_classification_report(spark: SparkSession, data_dir: str) -> DataFr
                                    [("won", True), ("lost", False)])
 
 
-_SEX = r"upper(nullif(regexp_replace(sex, '^\s+|\s+$', '', 'g'), ''))"
+_SEX = r"upper(regexp_replace(sex, '^\s+|\s+$', '', 'g'))"
 
 CROSS_COUNTS_SQL = f"""
 WITH c AS (SELECT {_SEX} AS sex, fixed, count(*) AS n FROM registrations GROUP BY ALL)

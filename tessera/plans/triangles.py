@@ -47,9 +47,10 @@ def upsert_triangle_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     folder = output_folder(spark, "upsert_triangle_cells", out_dir)
     subs = submissions(spark, data_dir)
-    merged = (tri.merge_cells(spark.read.parquet(existing), subs) if existing else tri.current_cells(subs))
+    merged = (tri.merge_cells(spark.read.parquet(existing), subs) if existing
+              else tri.current_cells(subs, with_row_id=True))
     write_table(tri.rejected_submissions(subs), f"{folder}/quarantine")
-    return write_table(merged, f"{folder}/current")
+    return write_table(merged, f"{folder}/current").drop("cell_row_id")
 
 
 def as_of_filter(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
