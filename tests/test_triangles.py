@@ -103,25 +103,25 @@ def _cells(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_golden_first_period(spark):
+def test_ratios_and_factors_worked_out_by_hand(spark):
     # Made-up cells of one period that skip lags on purpose.
     d = dt.date
     p = ("C", "Accident", d(2023, 1, 1), d(2023, 3, 31))
     rows = [
-        (*p, d(2023, 6, 30), 11356483.64, 698350.21, 2212561.48, None, None),
-        (*p, d(2023, 9, 30), 11356483.64, 1556738.09, 3340749.68, None, None),
-        (*p, d(2024, 6, 30), 11356483.64, 3782664.85, 5203957.86, None, None),
-        (*p, d(2025, 3, 31), 11356483.64, 5476612.09, 6231529.7, 412.0, 48.3),
+        (*p, d(2023, 6, 30), 2000.0, 100.0, 400.0, None, None),
+        (*p, d(2023, 9, 30), 2000.0, 250.0, 600.0, None, None),
+        (*p, d(2024, 6, 30), 2000.0, 600.0, 800.0, None, None),
+        (*p, d(2025, 3, 31), 2000.0, 900.0, 950.0, 40.0, 5.0),
     ]
     cells = tri.with_dev_lag(_cells(spark, rows))
     got = {r["dev_lag"]: r for r in tri.loss_ratios(cells).collect()}
     assert sorted(got) == [3, 6, 15, 24]
-    assert got[3]["paid_lr"] == pytest.approx(6.149352, abs=1e-6)
-    assert got[3]["reported_lr"] == pytest.approx(19.482804, abs=1e-6)
+    assert got[3]["paid_lr"] == pytest.approx(5.0)
+    assert got[3]["reported_lr"] == pytest.approx(20.0)
     f12 = {r["dev_lag"]: r["factor"] for r in tri.age_to_age(cells, "paid_loss", 12).collect()}
     f3 = {r["dev_lag"]: r["factor"] for r in tri.age_to_age(cells, "paid_loss", 3).collect()}
-    assert f12[3] == pytest.approx(5.416573, abs=1e-6)
-    assert f3[3] == pytest.approx(2.229165, abs=1e-6)
+    assert f12[3] == pytest.approx(6.0)
+    assert f3[3] == pytest.approx(2.5)
     assert f12[6] is None and f3[6] is None
     chart = {r["devLag"]: r for r in views.chart_cells(_cells(spark, rows)).collect()}
     assert chart[3]["fields"] == ["paidLoss", "reportedLoss", "earnedPremium"]
@@ -152,7 +152,7 @@ def test_grid_shape_without_data(spark):
 
 def test_planted_pattern_comes_back(spark):
     # Made-up triangle whose paid losses follow a planted development pattern exactly.
-    shares = [0.10, 0.22, 0.34, 0.45, 0.55, 0.63, 0.71, 0.78, 0.84, 0.89, 0.93, 0.96]
+    shares = [1 - 0.75 ** (j + 1) for j in range(12)]
     rows = []
     for i in range(12):
         start = dt.date(2023 + (3 * i) // 12, (3 * i) % 12 + 1, 1)
@@ -163,7 +163,7 @@ def test_planted_pattern_comes_back(spark):
             m = (m - 1) % 12 + 1
             ev = dt.date(y + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)
             rows.append(("C", "Accident", start, end, ev, 1000.0, 1000.0 * s * (1 + i), 1.0, None, None))
-    pat = tri.development_pattern(_cells(spark, rows), "paid_loss", 3, 1 / 0.96)
+    pat = tri.development_pattern(_cells(spark, rows), "paid_loss", 3, 1 / shares[-1])
     got = {r["dev_lag"]: r["share"] for r in pat.collect()}
     for j, s in enumerate(shares):
         assert got[3 * (j + 1)] == pytest.approx(s, rel=1e-9)
