@@ -4,12 +4,14 @@ The transducer is compiled from the normaliser (a space in front, every space as
 vocabulary's pieces, and bytes for characters that no piece has.  A path through it reads a text and writes
 pieces.  The step from one piece to the next weighs 0 if the vocabulary's merges keep the two apart and
 infinity if they would join them differently, so exactly one path has a finite weight, the library's own
-result.  Composed with a text, the shortest path in the tropical semiring is found from left to right.
+result.  Composed with a text, the shortest path in the tropical semiring is found from left to right: the
+longest piece first, with a step back where no piece may follow.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ MAX_KNOWN_WORDS = 1_000_000
 MAX_KNOWN_LENGTH = 64
 
 _SPACE = "▁"
-_MARKS = ".,;:!?|&*%$#()"
+_MARKS = ".,;:!?|&*%$#()[]{}\"'/=+<>"
 
 
 class PieceTransducer:
@@ -48,21 +50,31 @@ class PieceTransducer:
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         if any("\n" in p or " " in p.lstrip(" ") for p in self.pieces):
             raise ValueError(f"{path} has pieces that span words")
-        # No merge joins a letter to a mark after it unless a piece holds both, so plain words end there too.
-        held = {b for p in self.pieces for a, b in zip(p, p[1:]) if a.isalnum()}
-        ends = "".join(re.escape(m) for m in _MARKS if m not in held)
-        self.words = re.compile((rf" *[^\W_]+(?=[{ends}])|" if ends else "") + r" *[^ \n]+| +|\n").findall
+        # A merge joins a letter to a mark after it only if a piece holds both; other words of letters end there.
+        joined = {a for p in self.pieces for a, b in zip(p, p[1:]) if a.isalnum() and b in _MARKS}
+        apart = f"(?<![{re.escape(''.join(sorted(joined)))}])" if joined else ""
+        self.words = re.compile(rf" *[^\W_]+{apart}(?=[{re.escape(_MARKS)}])| *[^ \n]+| +|\n").findall
         self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
+        self.lengths = self._lengths()
         self.written = [b""] * len(ids)
         for piece, i in self.pieces.items():
             self.written[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
         self.growths: dict[str, tuple | None] = {}
-        self.steps: dict[tuple[str, str], bool] = {}
+        self.steps: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_steps = 0
         self.known: dict[str, bytes] = {}
 
+    def _lengths(self) -> dict[str, tuple[int, ...]]:
+        """The lengths of the pieces that begin with the same three letters or, of one or two, with fewer."""
+        lengths = defaultdict(set)
+        for piece in self.pieces:
+            lengths[piece[:3]].add(len(piece))
+        for begin in list(lengths):
+            lengths[begin].update(k for k in (1, 2) if k == 1 or len(begin) > 2 and begin[:2] in self.pieces)
+        return {begin: tuple(sorted(found, reverse=True)) for begin, found in lengths.items()}
+
     def _growth(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How merging the letters of ``piece``, best score first, builds it: the score of each merge, and the
         first and last part before each and at the end.  None if the merges end in something else."""
@@ -96,33 +108,38 @@ class PieceTransducer:
                 free, i = across <= ahead, i + 1
             else:
                 free, j = across < behind, j + 1
-        self.steps[left, right] = free
+        self.steps[left][right] = free
+        self.n_steps += 1
         return free
 
     def path(self, word: str) -> list[str]:
         """The pieces on the shortest path through ``word``; a character without a piece stands for itself.
 
-        From left to right, each position keeps the last piece of the one path of finite weight that ends there.
+        Only one path of finite weight leads to any position.  A position that none leaves is a dead end; the
+        search then goes back and tries shorter pieces.
         """
-        pieces, steps, longest = self.pieces, self.steps, self.longest
-        last: list[str | None] = [""]
-        for end in range(1, len(word) + 1):
-            found = None
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
-                if piece in pieces or start == end - 1:
-                    before = last[start]
-                    if before is not None:
-                        free = steps.get((before, piece))
-                        if free or free is None and self._free(before, piece):
-                            found = piece
-                            break
-            last.append(found)
-        out, end = [], len(word)
-        while end:
-            out.append(last[end])
-            end -= len(out[-1])
-        return out[::-1]
+        pieces, lengths, steps = self.pieces, self.lengths, self.steps
+        out, dead, at, below = [], set(), 0, len(word) + 1  # below: pieces to try are shorter than this
+        before, after = "", steps[""]
+        while at < len(word):
+            for length in lengths.get(word[at:at + 3]) or lengths.get(word[at:at + 2], (1,)):
+                if length < below:
+                    piece = word[at:at + length]
+                    free = after.get(piece)
+                    if free is None and (length == 1 or piece in pieces):
+                        free = self._free(before, piece)
+                    if free and at + length not in dead:
+                        out.append(piece)
+                        at += length
+                        below = len(word) - at + 1
+                        break
+            else:
+                dead.add(at)
+                below = len(out.pop())
+                at -= below
+            before = out[-1] if out else ""
+            after = steps[before]
+        return out
 
     def _word(self, word: str) -> bytes:
         ids = []
@@ -141,9 +158,10 @@ class PieceTransducer:
         except KeyError:
             if len(known) > MAX_KNOWN_WORDS:
                 known.clear()
-            if len(self.steps) > MAX_KNOWN_WORDS:
+            if self.n_steps > MAX_KNOWN_WORDS:
                 self.steps.clear()
                 self.growths.clear()
+                self.n_steps = 0
             out = []
             for word in words:
                 ids = known.get(word)
