@@ -31,92 +31,69 @@ MAX_KNOWN_WORDS = 1_500_000
 _LENGTHS = np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts with a tokenizer whose tokens never span white space.
 
-    Each distinct word is encoded once and remembered, which gives the ids of the whole text several times
-    faster.  If the tokenizer also ignores case and parts letters from punctuation, ``Word`` and ``word,`` share
-    the work for ``word``, and words of letters go straight to the vocabulary's merges.  Other unseen words are
-    encoded together, with a mark between them.
+    Maps each word to its ids.  A word is encoded when it is first looked up and then remembered, which gives the
+    ids of the whole text several times faster.  If the tokenizer also ignores case and parts letters from
+    punctuation, ``Word`` and ``word,`` share the work for ``word``, and words of letters go straight to the
+    vocabulary's merges.
     """
 
-    MARK = "§"
     OUTER = b".,;:!?()[]{}\"#*$%&|<>=+/"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.code, self.kind = ("H", "<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
-        self.known: dict[bytes, bytes] = {}
-        mark = self._ids(self.MARK)
-        self.mark = mark[0] if len(mark) == 1 else None
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         if self._ids("one two\nthree") != self._ids("one") + self._ids("two") + self._ids("three"):
             raise ValueError(f"tokens of {path} depend on the white space around words")
-        self.parted = self._ids("(One),") == self._ids("(") + self._ids("one") + self._ids("),")
-        self.model, self.letters = self.tokenizer.model, {}
-        self.parted = self.parted and all(self._merged(w.encode()) == array(self.code, self._ids(w)).tobytes()
-                                          for w in ("a", "übermäßig", "Étonnante", "internationalisation"))
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _parts(self, word: bytes) -> tuple[bytes, bytes, bytes] | None:
-        """Outer punctuation and the lower-case word inside, if that gives the same ids."""
-        inner = word.strip(self.OUTER)
-        if not self.parted or not inner or (inner == word and inner == word.lower()):
-            return None
-        text = inner.decode()
-        if not (text[0].isalpha() and text[-1].isalpha()):
-            return None
-        at = word.index(inner)
-        return word[:at], inner.lower(), word[at + len(inner):]
+        self.merge, self.letters = self.tokenizer.model.tokenize, {}
+        self.parted = self._ids("(One),") == self._ids("(") + self._ids("one") + self._ids("),") and all(
+            self._merged(w) == self._ids(w) for w in ("a", "übermäßig", "Étonnante", "internationalisation"))
+
+    def _ids(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _merged(self, word: bytes) -> bytes | None:
+    def _merged(self, text: str) -> bytes | None:
         """The ids of a word of letters without the steps that only matter for other text."""
-        text = word.decode()
         lower = text.lower()
-        if not lower.isalpha() or "Σ" in text or not is_normalized("NFC", text):
+        if not lower.isalpha():
             return None
-        for letter in set(lower).difference(self.letters):
-            self.letters[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-        spelled = lower if lower.isascii() else "".join([self.letters[c] for c in lower])
-        return array(self.code, [token.id for token in self.model.tokenize(spelled)]).tobytes()
-
-    def learn(self, words: list[bytes]) -> None:
-        """Remember the ids of ``words``."""
-        parts = {w: p for w in words if (p := self._parts(w))}
-        needed = {x for p in parts.values() for x in p if x}.union(w for w in words if w not in parts)
-        self._learn(list(needed.difference(self.known)))
-        for word, three in parts.items():
-            self.known[word] = b"".join([self.known[x] for x in three if x])
-
-    def _learn(self, words: list[bytes]) -> None:
-        if self.parted:
-            self.known.update((w, ids) for w in words if (ids := self._merged(w)) is not None)
-            words = [w for w in words if w not in self.known]
-        plain = [w for w in words if self.MARK.encode() not in w] if self.mark is not None else []
-        for begin in range(0, len(plain), 5000):
-            part = plain[begin:begin + 5000]
-            ids = np.array(self._ids(f" {self.MARK} ".join(w.decode() for w in part)), dtype=self.kind)
-            cuts = np.flatnonzero(ids == self.mark)
-            if len(cuts) == len(part) - 1:
-                data, size = ids.tobytes(), ids.itemsize
-                edges = [-size, *(cuts * size).tolist(), len(data)]
-                self.known.update((w, data[a + size:b]) for w, a, b in zip(part, edges, edges[1:]))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = array(self.code, self._ids(word.decode())).tobytes()
+        if not lower.isascii():
+            if "Σ" in text or not is_normalized("NFC", text):
+                return None
+            for letter in set(lower).difference(self.letters):
+                self.letters[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+            lower = "".join([self.letters[c] for c in lower])
+        return array(self.code, [token.id for token in self.merge(lower)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = None
+        if self.parted and not any(s in word for s in self.special):
+            inner = word.strip(self.OUTER)
+            text = inner.decode()
+            core = inner.lower() if text.isalpha() else inner  # a mark may join the small letter before it only
+            if core == word:
+                ids = self._merged(text)
+            elif inner and text[0].isalpha() and text[-1].lower()[-1].isalpha():  # İ ends in a mark
+                at = word.index(inner)
+                ids = b"".join([self[x] for x in (word[:at], core, word[at + len(inner):]) if x])
+        if ids is None:
+            ids = self._ids(word.decode())
+        self[word] = ids
+        return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian integers of type ``kind``."""
         data, offsets = text_bytes(texts)
         data = data.tobytes()
-        words = [data[a:b].split() for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        self.learn(list(set().union(*words).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self) > MAX_KNOWN_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, data[a:b].split())) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

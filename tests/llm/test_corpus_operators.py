@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,17 @@ def test_sentence_pieces_equal_the_library(docs):
     assert all(r.decoded == (r.text or "") for r in rows)
 
 
+def test_piece_paths_equal_the_library():
+    """Texts made up for the test: words ended by marks, digits, unknown letters and runs of one letter."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    letters, draw = "aeinrstbcd  \n.,²()[]{}\"'/=<#*_-%éñ漢🙂\t▁AZ019", random.Random(4)
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 60))) for _ in range(5000)] + ["a" * 5000, 'ab²."' * 999, "(" * 300]
+    ids, model = SentencePieceProcessor(model_file=path).encode(texts), sentence_pieces.PieceTransducer(path)
+    assert [np.frombuffer(model.encode(t), np.int32).tolist() for t in texts] == ids
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
@@ -159,6 +171,16 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_word_ids_equal_the_library():
+    """Texts made up for the test: letters that change with case or marks, punctuation and special strings."""
+    words = token_files.WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    letters, draw = "aeinrstAEKHT  \n.,()\"'<>=#-éñüÜİß漢🙂\tΣς\u0331\u030c\u0307019|§", random.Random(3)
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(5000)]
+    texts += ["it's don't I'LL", "(<|endoftext|>) x<|endoftext|>y <|ENDOFTEXT|>", "a" * 5000, "a\xa0b\u3000c\x85d"]
+    for text, ids in zip(texts, words.encode(pa.array(texts))):
+        assert np.frombuffer(ids, words.kind).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ranks_of_all_lengths():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 3], dtype=np.uint32)
     assert (token_files.unpack(*token_files.pack(ranks), len(ranks)) == ranks).all()
