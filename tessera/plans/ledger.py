@@ -84,6 +84,7 @@ def ledger_reserve_movement(spark: SparkSession, data_dir: str, earlier: dt.date
     both = at(earlier, "earlier").join(at(later, "later"), [*SLICE, "period_start"], "right")
     return both.withColumns({
         "ultimate_movement": F.col("later_ultimate") - F.col("earlier_ultimate"),
+        "reserve_movement": F.col("later_reserve") - F.col("earlier_reserve"),
         "paid_movement": F.col("later_paid") - F.col("earlier_paid"),
     })
 

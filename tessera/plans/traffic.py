@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_key, utc_date
 from tessera.operators import snapshots as snap
+from tessera.operators.pages import url_host
 from tessera.session import output_folder
 from tessera.sources.tables import read_table, write_table
 
@@ -131,7 +132,7 @@ def hit_referrer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hits = read_table(spark, data_dir, "site_hits")
     tagged = snap.tag_snapshot_windows(hits, HIT_SNAPSHOT_ENDS, days=30)
-    host = F.lower(F.regexp_extract("referrer", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)", 1))
+    host = url_host("referrer")
     tagged = tagged.withColumn("referrer_host", F.when(host != "", host).otherwise(F.lit("(direct)")))
     per = tagged.groupBy("snapshot", "domain", "referrer_host").agg(F.count_distinct("hit_id").alias("hits"))
     totals = tagged.groupBy("snapshot", "domain").agg(F.count_distinct("hit_id").alias("_all"))
@@ -305,7 +306,8 @@ HIT_REFERRER_MIX_SQL = f"""
 WITH tagged AS (
   SELECT CASE WHEN event_ts < TIMESTAMPTZ '2026-01-31 00:00:00+00' THEN 'jan' ELSE 'apr' END AS snapshot,
          {_DOMAIN_KEY} AS domain, hit_id,
-         coalesce(nullif(lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)), ''),
+         coalesce(nullif(lower(regexp_replace(regexp_replace(regexp_extract(
+                    referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')), ''),
                   '(direct)') AS referrer_host
   FROM site_hits
   WHERE (event_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-01-31 00:00:00+00')

@@ -275,17 +275,17 @@ def ingest_triangle_docs(spark: SparkSession, data_dir: str, out_dir: str | None
     """Nested triangle documents (latest version of each) flattened into wide cells and published."""
     docs = read_table(spark, data_dir, "triangle_docs")
     folder = output_folder(spark, "ingest_triangle_docs", out_dir)
-    return write_table(files.flatten_documents(docs), folder)
+    return write_table(files.flatten_documents(docs).drop("received_ts"), folder)
 
 
 def docs_view_right_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest evaluation of each period in the nested-document triangles, with loss ratios.
 
     The document cells (latest version of each document) are merged per cell
-    key first, so a cell sent in two documents counts once.
+    key first, so a cell sent in two documents counts once, as the document received last has it.
     """
     cells = files.flatten_documents(read_table(spark, data_dir, "triangle_docs"))
-    merged = tri.latest_per_key(cells, KEY, ["doc_id"], MEASURES)
+    merged = tri.latest_per_key(cells, KEY, ["received_ts", "doc_id"], MEASURES)
     return views.view_right_edge(merged)
 
 

@@ -22,6 +22,7 @@ COLUMNS = [*KEYS, "evaluation_date", *VALUES, "received_ts"]
 
 
 def cell_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Cell files under ``path`` as a stream, oldest first, at most ``max_files`` in a micro-batch."""
     reader = spark.readStream.schema(TRIANGLE_CELLS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -37,11 +38,11 @@ def right_edge_updates(cells: DataFrame) -> DataFrame:
 
 
 def stream_right_edge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      source: str | None = None) -> DataFrame:
+                      source: str | None = None, max_files: int = 1000) -> DataFrame:
     """Stream the submitted cells, upsert each changed period into the sink and return the sink table."""
     folder = output_folder(spark, "stream_right_edge", out_dir)
     checkpoint = f"{folder}/_checkpoint" if out_dir else f"{checkpoint_root(spark)}/streams/{folder.rsplit('/', 1)[-1]}"
-    stream = right_edge_updates(cell_stream(spark, source or table_pattern(data_dir, "triangle_cells")))
+    stream = right_edge_updates(cell_stream(spark, source or table_pattern(data_dir, "triangle_cells"), max_files))
     builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink"))
     run_to_end(builder, checkpoint)
     return current_table(spark, f"{folder}/sink", KEYS, COLUMNS)

@@ -90,6 +90,8 @@ def test_movement_and_ratio_agree_with_projection(spark, sf001, scratch):
         key = (r["program"], r["period_start"])
         assert r["later_ultimate"] == later[key]["ultimate_loss"]
         assert r["earlier_ultimate"] == (earlier[key]["ultimate_loss"] if key in earlier else None)
+        reserves = later[key]["reserve"], earlier[key]["reserve"] if key in earlier else None
+        assert r["reserve_movement"] == (None if None in reserves else reserves[0] - reserves[1])
     ratios = {(r["program"], r["accident_year"]): r for r in ledger.ultimate_loss_ratio_by_program(spark, sf001).collect()}
     sums: dict = {}
     for (program, start), row in later.items():

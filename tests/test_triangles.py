@@ -13,6 +13,7 @@ from tessera.operators import triangles as tri
 from tessera.operators import views
 from tessera.plans import triangles as plans
 from tessera.sources import triangle_files as files
+from tessera.sources.schemas import TRIANGLE_DOCS
 from tests.conftest import assert_matches_sql, assert_rows_equal, duck_rows
 
 SQL_CASES = [
@@ -178,3 +179,17 @@ def test_make_triangle_fills_missing_measures(spark):
     row = cells.first()
     assert row["paid_loss"] == 5.0 and row["reported_loss"] is None and row["period_end"] == dt.date(2024, 3, 31)
     assert dict(cells.dtypes)["open_claims"] == "double"
+
+
+def test_right_edge_of_documents_takes_the_one_received_last(spark, scratch):
+    """Two documents, made up for the test, hold the same cell; the one with the smaller id came later."""
+    def doc(doc_id: int, hour: int, paid: float) -> dict:
+        cell = {"period_start": dt.date(2024, 1, 1), "period_end": dt.date(2024, 3, 31),
+                "evaluation_date": dt.date(2024, 6, 30), "values": {"earned_premium": 100.0, "paid_loss": paid}}
+        return {"doc_id": doc_id, "cedent": "A", "received_ts": dt.datetime(2024, 7, 1, hour),
+                "slices": [{"risk_basis": "Accident", "cells": [cell]}]}
+
+    docs = spark.createDataFrame([doc(1, 9, 30.0), doc(2, 8, 50.0)], TRIANGLE_DOCS)
+    docs.write.parquet(f"{scratch}/late_documents/triangle_docs.parquet")
+    row, = plans.docs_view_right_edge(spark, f"{scratch}/late_documents").collect()
+    assert 30.0 in row.asDict().values() and 50.0 not in row.asDict().values()
