@@ -1,8 +1,9 @@
-"""Removal of passages that repeat, within a text or across documents.
+"""Removal of lines, paragraphs and passages that repeat, within a text or across documents.
 
-The unit is a passage of 50 consecutive words (ASCII letters lower-cased, white space ignored), so a copy is
-found wherever it begins in a line.  Units are hashed and grouped over all documents; the occurrence in the
-smallest doc_id stays, and the words of every later one are cut out.
+Two kinds of unit are compared, with ASCII letters lower-cased and white space ignored: whole lines and
+paragraphs of at least 5 words (shorter ones are headings, or repeat by chance), and passages of 50 consecutive
+words, which find a longer copy wherever it begins in a line.  Units are hashed and grouped over all documents;
+the occurrence in the smallest doc_id stays, and the words of every later one are cut out.
 
 Hashing every passage of every text would move many times the input.  A first pass therefore marks about one
 position in sixteen by a rule that depends on the surrounding words only and picks at least one in any 50
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.stages import stored
-from tessera.llm.words import LOWER, batches_of, text_bytes, window_hashes, word_hashes, word_spans
+from tessera.llm.words import LOWER, batches_of, run_hashes, text_bytes, window_hashes, word_hashes, word_spans
 
 PASSAGE_WORDS = 50
 MARK_WORDS = 20
+LINE_WORDS = 5
 
 _REACH = PASSAGE_WORDS - MARK_WORDS + 1
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -46,31 +48,47 @@ def _words(texts: pa.Array):
     return data, offsets, starts, ends, bounds, word_hashes(LOWER[data], starts, ends)
 
 
+def _lines(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of every line, and of every paragraph with more than one line."""
+    breaks = np.diff(np.searchsorted(np.flatnonzero(data == 10), starts), prepend=0)
+    breaks[bounds[bounds < len(starts)]] = 2
+    lines, paragraphs = np.flatnonzero(breaks > 0), np.flatnonzero(breaks > 1)
+    sizes, whole = np.diff(lines, append=len(starts)), np.diff(paragraphs, append=len(starts))
+    several = sizes[np.searchsorted(lines, paragraphs)] < whole
+    return np.concatenate([lines, paragraphs[several]]), np.concatenate([sizes, whole[several]])
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batches_of(batch, "text"):
-            *_, bounds, hashes = _words(part["text"])
+            data, _, starts, _, bounds, hashes = _words(part["text"])
             found, at = window_hashes(hashes, bounds, MARK_WORDS)
             order = np.full(len(hashes) + 2 * _REACH, 2**64 - 1, dtype=np.uint64)
             order[at + _REACH] = found
             lowest = _sliding(order, _REACH, np.minimum)
             chosen = found == _sliding(lowest, _REACH, np.maximum)[at + 1]
-            found, at = found[chosen], at[chosen]
+            first, size = _lines(data, starts, bounds)
+            first, size = first[size >= LINE_WORDS], size[size >= LINE_WORDS]
+            found = np.concatenate([found[chosen], run_hashes(hashes, first, size)])
+            words = np.concatenate([np.zeros(int(chosen.sum()), np.int64), size])
+            at = np.concatenate([at[chosen], first])
             doc = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(doc)), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32))],
-                names=["doc_id", "mark", "place"])
+                [part["doc_id"].take(pa.array(doc)), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32)),
+                 pa.array(words.astype(np.int32))], names=["doc_id", "mark", "place", "words"])
 
 
-def _covered(places: pa.Array, bounds: np.ndarray, before: int, after: int) -> np.ndarray:
-    """Flag the words from ``before`` ahead of each listed place to ``after`` past it, kept inside each text."""
-    lengths = np.diff(bounds)
-    listed = pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)
-    doc = np.repeat(np.arange(len(places)), listed)
-    at = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The values of all lists in one array, and for each the index of its list."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten()
+
+
+def _covered(doc: np.ndarray, first: np.ndarray, last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Flag the words from ``first`` to before ``last`` of each text ``doc``, kept inside it."""
     steps = np.zeros(bounds[-1] + 1, dtype=np.int64)
-    np.add.at(steps, bounds[doc] + np.maximum(at - before, 0), 1)
-    np.add.at(steps, bounds[doc] + np.minimum(at + after, lengths[doc]), -1)
+    np.add.at(steps, bounds[doc] + np.maximum(first, 0), 1)
+    np.add.at(steps, bounds[doc] + np.minimum(last, np.diff(bounds)[doc]), -1)
     return np.cumsum(steps)[:-1] > 0
 
 
@@ -79,7 +97,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches_of(batch, "text"):
             *_, bounds, hashes = _words(part["text"])
             found, at = window_hashes(hashes, bounds, PASSAGE_WORDS)
-            near = _covered(part["places"], bounds, _REACH - 1, 1)[at]
+            doc, places = _listed(part["places"])
+            places = places.to_numpy(zero_copy_only=False).astype(np.int64)
+            near = _covered(doc, places - _REACH + 1, places + 1, bounds)[at]
             found, at = found[near], at[near]
             doc = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
@@ -109,7 +129,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts, removed = [], []
             if len(touched):
                 data, offsets, starts, ends, bounds, _ = _words(touched["text"])
-                gone = _covered(touched["places"], bounds, 0, PASSAGE_WORDS)
+                doc, places = _listed(touched["places"])
+                first, words = (pc.struct_field(places, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+                gone = _covered(doc, first, first + words, bounds)
                 for i in range(len(touched)):
                     first, last = bounds[i], bounds[i + 1]
                     edge = np.diff(gone[first:last].astype(np.int8), prepend=0, append=0)
@@ -127,27 +149,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut passages of 50 or more words out of ``docs`` (``doc_id``, ``text``, ...) where they occurred before.
+    """Cut lines, paragraphs and longer passages out of ``docs`` (``doc_id``, ``text``, ...) where they occurred before.
 
     Returns ``docs`` with the shortened ``text`` and a column ``removed``, the spans (start, end) that were
     cut, as characters of the original text; it replaces a column of that name.  "Before" means in a smaller
-    doc_id or at least 50 words earlier in the same text.  Rows without repeated passages, also null and
+    doc_id or earlier in the same text, for passages at least 50 words.  Rows without repeats, also null and
     empty texts, come back as they are, with no spans.  Rows with a null doc_id are left alone, and rows that
     share a doc_id count as one document.
     """
     docs = docs.drop("removed", "places").withColumn("text", F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    marks = stored(texts.mapInArrow(_marks, "doc_id long, mark long, place int"), "marks")
+    found = stored(texts.mapInArrow(_marks, "doc_id long, mark long, place int, words int"), "marks")
+    marks, lines = found.where("words = 0").drop("words"), found.where("words > 0").withColumnRenamed("mark", "digest")
     # Counts are written before they are joined, so that Spark can split the rows of a very common mark.
     common = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "common_marks")
     places = marks.join(common, "mark").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     passages = stored(texts.join(places, "doc_id").mapInArrow(
-        _passages, "doc_id long, digest long, place int"), "passages")
+        _passages, "doc_id long, digest long, place int"), "passages").withColumn("words", F.lit(PASSAGE_WORDS))
+
+    def later(units: DataFrame, name: str, apart: int) -> DataFrame:
+        first = stored(units.groupBy("digest").agg(
+            F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), name)
+        return units.join(first, "digest").where(
+            (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + apart)).select("doc_id", "place", "words")
 
-    first = stored(passages.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first_passages")
-    later = passages.join(first, "digest").where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + PASSAGE_WORDS))
-    cuts = stored(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "cuts")
+    again = later(passages, "first_passages", PASSAGE_WORDS).union(later(lines, "first_lines", 1))
+    cuts = stored(again.groupBy("doc_id").agg(F.collect_set(F.struct("place", "words")).alias("places")), "cuts")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", SPANS)])
     return docs.join(cuts, "doc_id", "left").select(*docs.columns, "places").mapInArrow(_cut, schema)

@@ -91,6 +91,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` (one at least) words from ``first`` on."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    powers = np.multiply.accumulate(np.full(int(size.max()), _BASE))
+    begin = np.cumsum(size) - size
+    place = np.arange(int(size.sum())) - np.repeat(begin, size)
+    return mix(np.add.reduceat(hashes[place + np.repeat(first, size)] * powers[place], begin))
+
+
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``width`` consecutive words inside one text, and the index of each window's first word."""
     n = len(hashes) - width + 1

@@ -89,6 +89,16 @@ def test_repeated_passages_keep_the_first(docs, empty):
     assert repeated_passages.cut_repeated_passages(empty).count() == 0
 
 
+def test_repeated_lines_and_paragraphs_keep_the_first(spark):
+    line, other, own = "Sign up for our weekly letter", "one two\nthree four\n five six", "this line stands only here, once"
+    rows = [(1, f"{own} 1\n{line}\n{own} 2"), (2, f"{line.upper()}  \r\n{own} 3\nRead more"), (3, f"Read more\n\n{other}\n\n{own} 4\n{line}\n{line}"),
+            (4, f"{own} 5\n\n{other}"), (5, f"{own} 6 {line}"), (None, line)]
+    found = {r.doc_id: r for r in repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    cut = {i: [t[s.start:s.end] for s in found[i].removed] for i, t in rows}
+    assert cut == {1: [], 2: [line.upper()], 3: [f"{line}\n{line}"], 4: [other], 5: [], None: []}
+    assert found[2].text.split() == f"{own} 3 Read more".split() and found[1].text == rows[0][1]
+
+
 def test_benchmark_leaks_allow_few_edits(spark):
     item = prose(5, 40)
     edited = item[:10] + ["changed"] + item[11:20] + item[21:30] + ["added"] + item[30:]
