@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -216,6 +217,21 @@ def test_license_notices_by_line(spark):
     assert found == {0: [(1, "MIT")], 1: [], 2: [], 3: []}
 
 
+def test_license_notices_across_lines(spark):
+    texts = {name: text for name, text, _ in licenses.full_texts()}
+    header = next(t for n, t, _ in licenses.NOTICES if n == "GPL-3.0" and "WARRANTY" in t)
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(header, 60))
+    around = " ".join(prose(7, 200))
+    rows = [(name, f"{around}\n{text}\n{around}") for name, text in texts.items()]
+    rows += [("header", f"{around}\n{wrapped}\n{around}"), ("inside", f"{around} it is released under the\nMIT License and {around}"),
+             ("twice", f"All rights reserved. {around}\n{around} all rights\nreserved."), ("other", "It is licensed under the terms of the city.")]
+    found = {r.doc_id: [(n.line, n.license) for n in r.notices]
+             for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {name: {n for _, n in found[name]} for name in texts} == {name: {name} for name in texts}
+    assert found["header"] == [(1, "GPL-3.0")] and found["inside"] == [(0, "MIT")] and found["other"] == []
+    assert found["twice"] == [(0, "all-rights-reserved"), (1, "all-rights-reserved")]
+
+
 def test_languages_use_text_and_address(spark):
     english, german = "the house is on the hill and that was it ", "das haus ist auf dem berg und der weg war weit "
     labelled = spark.createDataFrame([(english * 5, "en"), (german * 5, "de"), (None, "en"), (german, None)], "text string, lang string")
