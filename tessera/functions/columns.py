@@ -3,6 +3,8 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def clean_key(c: str | Column) -> Column:
     """Trim white space on both ends and lower-case: the join key of a domain."""
     return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
