@@ -25,7 +25,8 @@ from tessera.llm.stages import stored
 from tessera.llm.words import batches_of, text_bytes
 
 BLOCK_IDS = 1 << 20
-MAX_KNOWN_WORDS = 1_500_000
+#: Words a worker remembers at most, about 150 bytes each; beyond that it starts anew.
+MAX_KNOWN_WORDS = 500_000
 
 #: The four lengths (less one) that each control byte stands for.
 _LENGTHS = np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3
@@ -123,6 +124,7 @@ def _joined(ids: list[bytes], sizes: list[int]) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _tokenizers.clear()  # workers are reused, and encoding has ended
     total = np.zeros(0, np.int64)
     for batch in batches:
         for begin in range(0, len(batch), 1000):
@@ -160,6 +162,7 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 def _pack_blocks(shared):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _tokenizers.clear()
         ranks, shard_starts = shared.value
 
         def block(rows: list) -> pa.RecordBatch:
@@ -170,7 +173,8 @@ def _pack_blocks(shared):
             ], names=["start", "doc_ids", "sizes", "control", "data"])
 
         waiting, size = [], 0
-        for batch in batches:
+        slices = (batch.slice(begin, 1000) for batch in batches for begin in range(0, len(batch), 1000))
+        for batch in slices:
             for row in zip(*(batch[c].to_pylist() for c in ("shard", "place", "doc_id", "n_tokens", "ids"))):
                 follows = waiting and waiting[-1][0] == row[0] and waiting[-1][1] + waiting[-1][3] == row[1]
                 if waiting and (size >= BLOCK_IDS or not follows):
