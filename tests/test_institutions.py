@@ -127,6 +127,22 @@ def test_ward_brute_force(spark, scale):
         assert g[:3] == e[:3] and g[4] == e[4] and math.isclose(g[3], e[3], rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_ward_in_many_blocks(spark, monkeypatch):
+    import random
+
+    from tessera.operators import hierarchy
+    monkeypatch.setattr(hierarchy, "BLOCK_CLUSTERS", 24)
+    r = random.Random(24)
+    # Made-up points: a dense corner, a few far away, and many that share both features the blocks are cut by.
+    rows = [(k, r.expovariate(1) ** 3 * 100, r.expovariate(1) ** 3 * 100, r.random()) for k in range(50)]
+    rows += [(100 + k, 0.0, 0.0, r.random() * 9) for k in range(30)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, z double")
+    got = [tuple(m) for m in hierarchy.ward_tree(df, "id", ["x", "y", "z"]).orderBy("step").collect()]
+    expected = brute_ward({row[0]: row[1:] for row in rows})
+    assert [(g[:3], g[4]) for g in got] == [(e[:3], e[4]) for e in expected]
+    assert all(math.isclose(g[3], e[3], rel_tol=1e-9) for g, e in zip(got, expected))
+
+
 def test_ward_ties_and_duplicates(spark):
     from tessera.operators import hierarchy
     # Made-up points: three copies of one point, two copies of another, and a square with equal sides.
