@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import clean_key, growth
+from tessera.functions.columns import clean_key, growth, safe_div
 from tessera.operators.ranking import ordered_position
 
 BOARD_METRICS = ["page_diff", "pct_page_diff", "visit_diff", "pct_visit_diff"]
@@ -186,3 +186,29 @@ def traffic_snapshot(hits: DataFrame, ends: dict[str, datetime], days: int = 30)
         F.count_distinct(F.when(F.col("hit_type") == "pageview", F.col("hit_id"))).alias("pageviews"),
         F.count_distinct("visitor_id").alias("visitors"),
     )
+
+
+def returning_visitors(hits: DataFrame, ends: dict[str, datetime], days: int = 30) -> DataFrame:
+    """Per domain key, how many visitors of the first window came back in the second, and how many didn't or are new.
+
+    ``ends`` holds two labels with the end of their windows.  Each visitor of a domain is first reduced to two flags, so
+    a domain with a tenth of all hits is spread by visitor, and the flags are then added up.
+    """
+    old, new = ends
+    seen = tag_snapshot_windows(hits, ends, days).where("visitor_id is not null").groupBy("domain", "visitor_id").agg(
+        *[F.max((F.col("snapshot") == label).cast("int")).alias(label) for label in ends])
+    counts = seen.groupBy("domain").agg(
+        F.sum(old).alias(f"{old}_visitors"), F.sum(new).alias(f"{new}_visitors"), F.sum(F.col(old) * F.col(new)).alias("returned"))
+    return counts.withColumns({
+        "lost": F.col(f"{old}_visitors") - F.col("returned"), "gained": F.col(f"{new}_visitors") - F.col("returned"),
+        "return_share": safe_div("returned", f"{old}_visitors")})
+
+
+def rank_history(ranked: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per domain key with its rank, visits and pageviews in each snapshot, NULL where it isn't listed."""
+    values = ("rank", "visits", "pageviews")
+    listed = ranked.where(F.col("snapshot").isin(list(labels)))
+    wide = listed.groupBy("domain").agg(
+        *[F.max(F.when(F.col("snapshot") == label, F.col(v))).alias(f"{label}_{v}") for label in labels for v in values],
+        F.count("*").cast("int").alias("snapshots"))
+    return wide.select("domain", *[f"{label}_{v}" for label in labels for v in values], "snapshots")

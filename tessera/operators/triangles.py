@@ -131,8 +131,12 @@ def value_at_offset(cells: DataFrame, measure: str, months: int, out: str,
     lag, so gaps are never skipped over the way a positional ``lead`` would.
     Needs a ``dev_lag`` column.
     """
-    frame = _period_window(slice_cols).rangeBetween(months, months)
-    return cells.withColumn(out, F.max(measure).over(frame))
+    return cells.withColumn(out, later_value(measure, months, slice_cols))
+
+
+def later_value(measure: str, months: int, slice_cols: Sequence[str] = SLICE) -> Column:
+    """The column behind :func:`value_at_offset`."""
+    return F.max(measure).over(_period_window(slice_cols).rangeBetween(months, months))
 
 
 def age_to_age(cells: DataFrame, measure: str = "paid_loss", step: int = 12,
@@ -272,3 +276,21 @@ def lag_gaps(cells: DataFrame, slice_cols: Sequence[str] = SLICE, step: int = 3)
     expected = F.floor((F.col("_hi") - 1) / step) - F.floor(F.col("_lo") / step)
     gaps = F.greatest(F.lit(0), expected - F.col("_present")).cast("long")
     return per_period.groupBy(*slice_cols).agg(F.sum(gaps).alias("lag_gaps"))
+
+
+def backtest(cells: DataFrame, known: dt.date | str, horizon: int = 12, measure: str = "paid_loss",
+             slice_cols: Sequence[str] = SLICE) -> DataFrame:
+    """Project each period ``horizon`` months ahead from what was known at a date, and compare with what came.
+
+    The pattern and the latest cell of each period come from cells evaluated on or before ``known``; later cells give
+    ``actual`` only.  ``error`` is actual less expected, ``ratio`` actual over expected.
+    """
+    before = with_dev_lag(as_of(cells, known))
+    pattern = development_pattern(before, measure, slice_cols=slice_cols).select(*slice_cols, "dev_lag", "share")
+    ahead = pattern.select(*slice_cols, (F.col("dev_lag") - horizon).alias("dev_lag"), F.col("share").alias("share_ahead"))
+    later = with_dev_lag(cells).groupBy(*slice_cols, "period_start", (F.col("dev_lag") - horizon).alias("dev_lag")).agg(
+        F.max(measure).alias("actual"))
+    rows = right_edge(before, slice_cols).join(pattern, [*slice_cols, "dev_lag"], "left").join(
+        ahead, [*slice_cols, "dev_lag"], "left").join(later, [*slice_cols, "period_start", "dev_lag"], "left")
+    rows = rows.withColumn("expected", safe_div(F.col(measure) * F.col("share_ahead"), "share"))
+    return rows.withColumns({"error": F.col("actual") - F.col("expected"), "ratio": safe_div("actual", "expected")})

@@ -6,7 +6,7 @@ output keeps the slice columns, so all slices are processed together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,19 +46,44 @@ VIEW_LABELS = [
 ]
 """Bundle order, group and label of each view."""
 
-NAMED_METRICS = {
-    "Paid Loss": lambda: F.col("paid_loss"),
-    "Reported Loss": lambda: F.col("reported_loss"),
-    "Earned Premium": lambda: F.col("earned_premium"),
-    "Paid Loss Ratio": lambda: pct("paid_loss", "earned_premium"),
-    "Reported Loss Ratio": lambda: pct("reported_loss", "earned_premium"),
+NAMED_METRICS: dict[str, Callable[[Sequence[str]], Column]] = {
+    "Paid Loss": lambda slice_cols: F.col("paid_loss"),
+    "Reported Loss": lambda slice_cols: F.col("reported_loss"),
+    "Earned Premium": lambda slice_cols: F.col("earned_premium"),
+    "Paid Loss Ratio": lambda slice_cols: pct("paid_loss", "earned_premium"),
+    "Reported Loss Ratio": lambda slice_cols: pct("reported_loss", "earned_premium"),
+    "Paid ATA": lambda slice_cols: factor(tri.later_value("paid_loss", 12, slice_cols), "paid_loss"),
+    "Reported ATA": lambda slice_cols: factor(tri.later_value("reported_loss", 12, slice_cols), "reported_loss"),
 }
-"""Metric names accepted by the views, resolved to column expressions."""
+"""Metrics by the name a view asks for.  Each is a column over cells with ``dev_lag``, and may look at other cells."""
+
+VIEW_METRICS = {
+    "heatmap": ["Paid Loss"],
+    "atas": ["Paid ATA"],
+    "growth_curve": ["Paid Loss Ratio"],
+    "sunset": ["Paid Loss"],
+    "mountain": ["Paid Loss Ratio"],
+    "ballistic": ["Paid Loss", "Reported Loss"],
+}
+"""The metrics each view shows."""
 
 
-def named_metric(name: str) -> Column:
-    """Resolve a metric name such as 'Paid Loss' or 'Paid Loss Ratio' to a Column."""
-    return NAMED_METRICS[name]()
+def view_metrics(cells: DataFrame, views: Mapping[str, Sequence[str]] = VIEW_METRICS,
+                 slice_cols: Sequence[str] = SLICE) -> DataFrame:
+    """One row per view, metric it names and cell, with the metric's ``value`` (also when NULL).
+
+    Each metric is computed once, so it is the same in every view that names it.  An unknown name is an error.
+    """
+    names = sorted({name for wanted in views.values() for name in wanted})
+    unknown = [name for name in names if name not in NAMED_METRICS]
+    if unknown:
+        raise ValueError(f"unknown metric: {', '.join(map(repr, unknown))}; known are {', '.join(NAMED_METRICS)}")
+    values = tri.with_dev_lag(cells).select(*tri.cell_key(slice_cols), "dev_lag", *[
+        NAMED_METRICS[name](slice_cols).cast("double").alias(f"_{k}") for k, name in enumerate(names)])
+    shown = F.array(*[F.struct(F.lit(view).alias("view"), F.lit(name).alias("metric"), F.col(f"_{names.index(name)}").alias("value"))
+                      for view, wanted in views.items() for name in wanted])
+    return values.select(*tri.cell_key(slice_cols), "dev_lag", F.inline(shown)).select(
+        "view", "metric", *tri.cell_key(slice_cols), "dev_lag", "value")
 
 
 def _metric(value: Column, unit: str, field: str) -> Column:

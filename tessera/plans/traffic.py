@@ -16,6 +16,8 @@ from tessera.functions.columns import clean_key, utc_date
 from tessera.operators import snapshots as snap
 from tessera.operators.pages import url_host
 from tessera.session import output_folder
+from tessera.sources.schemas import SNAPSHOT_LINES_CSV
+from tessera.sources.snapshots import read_snapshots
 from tessera.sources.tables import read_table, write_table
 
 OLD, NEW = "jan", "apr"
@@ -140,6 +142,17 @@ def hit_referrer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot", "domain", "referrer_host", "hits", (F.col("hits") / F.col("_all")).alias("share"))
 
 
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of January per domain that came back in April, that were lost, and those that are new."""
+    return snap.returning_visitors(read_table(spark, data_dir, "site_hits"), HIT_SNAPSHOT_ENDS)
+
+
+def domain_rank_history(spark: SparkSession, paths_by_label: dict[str, str]) -> DataFrame:
+    """Follow each domain through downloaded snapshot files: rank, visits and pageviews in every one."""
+    lines = read_snapshots(spark, paths_by_label, SNAPSHOT_LINES_CSV)
+    return snap.rank_history(snap.snapshot_ranks(lines), list(paths_by_label))
+
+
 def clean_site_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per hit with the domain normalised and a lateness flag; publishes the table.
 
@@ -322,3 +335,15 @@ SELECT DISTINCT ON (hit_id) hit_id, event_ts, received_ts, {_DOMAIN_KEY} AS doma
        hit_type, path, (epoch_us(received_ts) - epoch_us(event_ts)) > 3600000000 AS is_late
 FROM site_hits
 """
+
+RETURNING_VISITORS_SQL = f"""
+WITH seen AS (
+  SELECT {_DOMAIN_KEY} AS domain, visitor_id,
+         bool_or(event_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-01-31 00:00:00+00') AS jan,
+         bool_or(event_ts >= TIMESTAMPTZ '2026-03-31 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-04-30 00:00:00+00') AS apr
+  FROM site_hits WHERE visitor_id IS NOT NULL GROUP BY ALL)
+SELECT domain, count(*) FILTER (WHERE jan), count(*) FILTER (WHERE apr), count(*) FILTER (WHERE jan AND apr),
+       count(*) FILTER (WHERE jan AND NOT apr), count(*) FILTER (WHERE apr AND NOT jan),
+       count(*) FILTER (WHERE jan AND apr) / NULLIF(count(*) FILTER (WHERE jan), 0)
+FROM seen WHERE jan OR apr GROUP BY domain
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_div
+from tessera.operators import bordereaux
 from tessera.operators import triangles as tri
 from tessera.operators import views
 from tessera.session import output_folder
@@ -278,6 +279,41 @@ def ingest_triangle_docs(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(files.flatten_documents(docs).drop("received_ts"), folder)
 
 
+def view_metrics_by_name(spark: SparkSession, data_dir: str, metrics: dict[str, list[str]] | None = None) -> DataFrame:
+    """The metrics that each triangle view names, per current cell; ``metrics`` replaces the usual choice."""
+    return views.view_metrics(current(spark, data_dir), metrics or views.VIEW_METRICS)
+
+
+def backtest_development(spark: SparkSession, data_dir: str, known: dt.date = dt.date(2025, 6, 30), horizon: int = 12) -> DataFrame:
+    """How well the paid pattern known at a past date foretold what was paid a year later."""
+    return tri.backtest(current(spark, data_dir), known, horizon).select(
+        *SLICE, "period_start", "evaluation_date", "dev_lag", "paid_loss", F.col("expected").alias("expected_paid"),
+        F.col("actual").alias("actual_paid"), "error", "ratio")
+
+
+def conform_bordereaux(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Spreadsheet lines of cedents as triangle cells; lines that can't be read go to a quarantine table with the reason."""
+    folder = output_folder(spark, "conform_bordereaux", out_dir)
+    lines = read_table(spark, data_dir, "bordereaux")
+    read = bordereaux.read_lines(lines)
+    write_table(read.where("reason is not null").select(*lines.columns, "reason"), f"{folder}/quarantine")
+    return write_table(bordereaux.conformed_cells(read).select(*KEY, *MEASURES, "received_ts"), f"{folder}/cells")
+
+
+def portfolio_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest premium and losses of the whole portfolio per period, from submitted cells, documents and bordereaux.
+
+    Writes the combined cells as a table of their own.
+    """
+    docs = files.flatten_documents(read_table(spark, data_dir, "triangle_docs"))
+    typed = bordereaux.conformed_cells(bordereaux.read_lines(read_table(spark, data_dir, "bordereaux")))
+    combined = bordereaux.combine_feeds([current(spark, data_dir), docs, typed])
+    cells = write_table(combined, f"{output_folder(spark, 'portfolio_position', out_dir)}/cells")
+    return bordereaux.portfolio(cells).select(
+        "risk_basis", "period_start", "period_end", "cedents", "oldest_evaluation", "newest_evaluation",
+        "earned_premium", "paid_loss", "reported_loss", "paid_lr", "reported_lr")
+
+
 def docs_view_right_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest evaluation of each period in the nested-document triangles, with loss ratios.
 
@@ -535,3 +571,61 @@ FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, risk_basis, period_start
                                    ORDER BY paid_loss DESC NULLS LAST) AS r FROM w) WHERE r = 1
 """
 
+VIEW_METRICS_BY_NAME_SQL = f"""{_CUR},
+valued AS (
+  SELECT c.*, n.paid_loss AS later_paid FROM lagged c LEFT JOIN lagged n
+  ON c.cedent = n.cedent AND c.risk_basis = n.risk_basis AND c.period_start = n.period_start AND n.dev_lag = c.dev_lag + 12),
+wanted(view, metric) AS (VALUES ('heatmap', 'Paid Loss'), ('sunset', 'Paid Loss'), ('atas', 'Paid ATA'),
+  ('growth_curve', 'Paid Loss Ratio'), ('mountain', 'Paid Loss Ratio'), ('ballistic', 'Paid Loss'), ('ballistic', 'Reported Loss'))
+SELECT view, metric, cedent, risk_basis, period_start, period_end, evaluation_date, dev_lag,
+       CASE metric WHEN 'Paid Loss' THEN paid_loss WHEN 'Reported Loss' THEN reported_loss
+                   WHEN 'Paid Loss Ratio' THEN 100 * paid_loss / NULLIF(earned_premium, 0)
+                   ELSE NULLIF(later_paid, 0) / NULLIF(paid_loss, 0) END
+FROM valued CROSS JOIN wanted
+"""
+
+_CONFORMED = r"""
+typed AS (
+  SELECT line_id, cedent, received_ts, upper(trim(basis)) AS basis, upper(trim(quarter)) AS q, trim(months) AS months,
+         [trim(premium), trim(paid), trim(incurred), trim(claims_reported), trim(claims_open)] AS amounts FROM bordereaux),
+cleaned AS (
+  SELECT *, regexp_extract(q, '^(\d{4}Q[1-4]|Q[1-4] \d{4})$', 1) AS quarter_text,
+         list_transform(amounts, lambda x: replace(replace(replace(CASE WHEN x IN ('', '-') THEN NULL ELSE x END, ',', ''), '(', '-'), ')', '')) AS numbers
+  FROM typed),
+accepted AS (
+  SELECT *, make_date(CAST(regexp_extract(quarter_text, '\d{4}') AS INT), CAST(regexp_extract(quarter_text, 'Q(\d)', 1) AS INT) * 3 - 2, 1) AS period_start
+  FROM cleaned
+  WHERE quarter_text <> '' AND regexp_full_match(months, '\d{1,3}') AND basis IN ('ACCIDENT', 'UNDERWRITING', 'REPORT')
+    AND len(list_filter(numbers, lambda x: x IS NOT NULL AND TRY_CAST(x AS DOUBLE) IS NULL)) = 0),
+dated AS (
+  SELECT *, CAST(period_start + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS period_end,
+         last_day(period_start + to_months(2 + CAST(months AS INT))) AS evaluation_date,
+         upper(basis[1]) || lower(basis[2:]) AS risk_basis FROM accepted),
+conformed AS (
+  SELECT cedent, risk_basis, period_start, period_end, evaluation_date, CAST(numbers[1] AS DOUBLE) AS earned_premium,
+         CAST(numbers[2] AS DOUBLE) AS paid_loss, CAST(numbers[3] AS DOUBLE) AS reported_loss,
+         CAST(numbers[4] AS DOUBLE) AS reported_claims, CAST(numbers[5] AS DOUBLE) AS open_claims, received_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY cedent, risk_basis, period_start, evaluation_date
+                                     ORDER BY received_ts DESC, line_id DESC) AS r FROM dated) WHERE r = 1)"""
+
+CONFORM_BORDEREAUX_SQL = f"WITH {_CONFORMED} SELECT * FROM conformed"
+
+PORTFOLIO_POSITION_SQL = f"""
+WITH {_CONFORMED},
+feeds AS (
+  SELECT cedent, risk_basis, period_start, period_end, evaluation_date, earned_premium, paid_loss, reported_loss, received_ts, 1 AS feed, 0 AS doc_id
+  FROM ({CURRENT_CELLS_SQL})
+  UNION ALL SELECT d.cedent, risk_basis, period_start, period_end, evaluation_date, earned_premium, paid_loss, reported_loss, v.received_ts, 2, doc_id
+  FROM ({INGEST_TRIANGLE_DOCS_SQL}) d JOIN (SELECT doc_id, max(received_ts) AS received_ts FROM triangle_docs GROUP BY doc_id) v USING (doc_id)
+  UNION ALL SELECT cedent, risk_basis, period_start, period_end, evaluation_date, earned_premium, paid_loss, reported_loss, received_ts, 3, 0 FROM conformed),
+combined AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cedent, risk_basis, period_start, period_end, evaluation_date
+                                              ORDER BY received_ts DESC, feed, doc_id DESC) AS r
+                 FROM feeds WHERE evaluation_date >= period_end) WHERE r = 1),
+edge AS (
+  SELECT * FROM (SELECT * EXCLUDE r, row_number() OVER (PARTITION BY cedent, risk_basis, period_start, period_end
+                                                        ORDER BY evaluation_date DESC) AS r FROM combined) WHERE r = 1)
+SELECT risk_basis, period_start, period_end, count(*), min(evaluation_date), max(evaluation_date), sum(earned_premium), sum(paid_loss),
+       sum(reported_loss), 100 * sum(paid_loss) / NULLIF(sum(earned_premium), 0), 100 * sum(reported_loss) / NULLIF(sum(earned_premium), 0)
+FROM edge GROUP BY ALL
+"""

@@ -30,6 +30,9 @@ DOMAIN_SNAPSHOTS = _struct(
 SNAPSHOT_CSV = _struct(("domain", _S), ("visits", _L), ("pageviews", _L))
 """One downloaded snapshot file: a header line, then domain, visits, pageviews."""
 
+SNAPSHOT_LINES_CSV = _struct(("source_file", _S), ("line_no", _I), ("domain", _S), ("visits", _L), ("pageviews", _L))
+"""A downloaded snapshot that also tells the file and line of each listing."""
+
 CLAIM_TRANSACTIONS = _struct(
     ("txn_id", _L), ("claim_id", _L), ("program", _S), ("risk_basis", _S), ("accident_date", _DATE),
     ("booked_date", _DATE), ("txn_kind", _S), ("amount", _D), ("claim_status", _S), ("loaded_ts", _TS),
@@ -95,6 +98,11 @@ GAME_FORECASTS = _struct(
 
 PAGES = _struct(("page_id", _L), ("url", _S), ("html", _S))
 
+BORDEREAUX = _struct(
+    ("line_id", _L), ("source_file", _S), ("cedent", _S), ("basis", _S), ("quarter", _S), ("months", _S), ("premium", _S),
+    ("paid", _S), ("incurred", _S), ("claims_reported", _S), ("claims_open", _S), ("received_ts", _TS),
+)
+
 TABLES: dict[str, T.StructType] = {
     "site_hits": SITE_HITS,
     "domain_snapshots": DOMAIN_SNAPSHOTS,
@@ -109,4 +117,5 @@ TABLES: dict[str, T.StructType] = {
     "registrations": REGISTRATIONS,
     "game_forecasts": GAME_FORECASTS,
     "pages": PAGES,
+    "bordereaux": BORDEREAUX,
 }

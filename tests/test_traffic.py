@@ -130,3 +130,20 @@ def test_read_snapshot_csvs_then_rank(spark, sf001, scratch):
 def test_hit_referrer_mix(spark, sf001, odd):
     for d in (sf001, odd):
         assert_matches_sql(traffic.hit_referrer_mix(spark, d), traffic.HIT_REFERRER_MIX_SQL, d)
+
+
+def test_returning_visitors(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(traffic.returning_visitors(spark, folder), traffic.RETURNING_VISITORS_SQL, folder)
+
+
+def test_rank_history_survives_odd_text_in_files(spark, scratch):
+    from tessera.sources.schemas import SNAPSHOT_LINES_CSV
+    from tessera.sources.triangle_files import CSV_OPTIONS
+    # Made-up listings: an empty domain, one with every sign CSV gives a meaning, and one listed again further down.
+    odd_name = 'a,"b"\\c\nd'
+    listed = {"old": [("f", 1, " X.org", 9, 1), ("f", 2, "", 5, None), ("f", 3, "x.org ", 2, 7)], "new": [("f", 1, odd_name, 4, 0), ("f", 2, "x.org", 3, 3)]}
+    for label, rows in listed.items():
+        spark.createDataFrame(rows, SNAPSHOT_LINES_CSV).write.options(**CSV_OPTIONS).csv(f"{scratch}/{label}")
+    got = {tuple(r) for r in traffic.domain_rank_history(spark, {label: f"{scratch}/{label}" for label in listed}).collect()}
+    assert got == {("x.org", 2, 2, 7, 2, 3, 3, 2), ("", 1, 5, None, None, None, None, 1), (odd_name, None, None, None, 1, 4, 0, 1)}

@@ -193,3 +193,39 @@ def test_right_edge_of_documents_takes_the_one_received_last(spark, scratch):
     docs.write.parquet(f"{scratch}/late_documents/triangle_docs.parquet")
     row, = plans.docs_view_right_edge(spark, f"{scratch}/late_documents").collect()
     assert 30.0 in row.asDict().values() and 50.0 not in row.asDict().values()
+
+
+def test_view_metrics_by_name(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches_sql(plans.view_metrics_by_name(spark, folder), plans.VIEW_METRICS_BY_NAME_SQL, folder)
+    with pytest.raises(ValueError, match="'Paid Lsos'"):
+        plans.view_metrics_by_name(spark, sf001, {"heatmap": ["Paid Loss", "Paid Lsos"]})
+
+
+def test_backtest_uses_what_was_known(spark):
+    # Made-up cells: paid loss doubles from lag 12 to 24 in both older periods; the newest is known at lag 12 only.
+    def cell(year, lag, paid):
+        end = dt.date(year, 3, 31)
+        return "a", "Accident", dt.date(year, 1, 1), end, dt.date(year + lag // 12, 3, 31), paid
+    cells = [cell(2021, 12, 100.0), cell(2021, 24, 200.0), cell(2022, 12, 50.0), cell(2022, 24, 100.0), cell(2023, 12, 10.0)]
+    schema = "cedent string, risk_basis string, period_start date, period_end date, evaluation_date date, paid_loss double"
+    known, later = dt.date(2024, 6, 30), [cell(2023, 24, 25.0), cell(2022, 36, 1e6)]
+
+    def result(rows):
+        df = spark.createDataFrame(rows, schema)
+        pattern = tri.development_pattern
+        tri.development_pattern = lambda cells, measure, slice_cols: pattern(cells, measure, 12, 1.0, slice_cols)
+        try:
+            return {r.period_start.year: (r.expected, r.actual, r.error, r.ratio) for r in tri.backtest(df, known).collect()}
+        finally:
+            tri.development_pattern = pattern
+    before, after = result(cells), result(cells + later)
+    assert before[2023] == (20.0, None, None, None) and after[2023] == (20.0, 25.0, 5.0, 1.25)
+    assert {year: row[0] for year, row in before.items()} == {year: row[0] for year, row in after.items()}
+
+
+def test_backtest_adds_up_on_submitted_cells(spark, sf001):
+    rows = plans.backtest_development(spark, sf001).collect()
+    foretold = [r for r in rows if r.ratio is not None]
+    assert foretold and all(abs(r.error - (r.actual_paid - r.expected_paid)) < 1e-6 for r in foretold)
+    assert all(r.evaluation_date <= dt.date(2025, 6, 30) for r in rows)
