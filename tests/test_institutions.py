@@ -71,6 +71,19 @@ def test_dbscan_planted_blobs(spark):
     assert {got[i] for i in range(1, 7)} == {1} and {got[10 + i] for i in range(6)} == {10} and got[99] == -1
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_dbscan_in_crowded_places(spark, seed):
+    import random
+    r = random.Random(seed)
+    # Made-up points: most crowd into a corner, the rest thin out, and some lie exactly eps apart.
+    rows = [(k, r.expovariate(1) ** 3, r.expovariate(1) ** 3, r.choice([0.0, 0.0, r.random()])) for k in range(400)]
+    rows += [(500 + k, 40.0 + k, 0.0, 0.0) for k in range(12)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, z double")
+    for eps, min_points in ((1.0, 3), (0.3, 8)):
+        got = {x["id"]: (x["cluster"], x["is_core"]) for x in clustering.dbscan(df, "id", ["x", "y", "z"], eps, min_points).collect()}
+        assert got == brute_dbscan({row[0]: row[1:] for row in rows}, eps, min_points)
+
+
 def test_roster(spark, sf001):
     roster = institutions.cluster_roster(spark, sf001).collect()
     clusters = institutions.dbscan_institutions(spark, sf001).collect()
