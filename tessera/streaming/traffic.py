@@ -8,6 +8,8 @@ de-duplicated first and then counted; visitors use DataSketches HLL sketches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,22 +53,41 @@ def daily_sketches(hits: DataFrame, watermark: str = "1 day", lg_k: int = 14) ->
     return agg.select(F.col("w.start").alias("day_start"), "domain", "sketch", "hits")
 
 
+def _union(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("start", "domain").agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("hits").alias("hits"))
+
+
+def _moved(spans: DataFrame, days: int) -> DataFrame:
+    """The same sketches, starting ``days`` earlier."""
+    return spans.withColumn("start", F.timestamp_seconds(F.unix_seconds("start") - days * 86400))
+
+
 def rolling_windows(daily: DataFrame, days: int = 30) -> DataFrame:
-    """``days``-day windows sliding daily: each window unions the sketches of the days it covers."""
-    starts = F.sequence(F.lit(0), F.lit(days - 1))
-    spread = daily.select("day_start", "domain", "sketch", "hits", F.explode(starts).alias("_back"))
-    spread = spread.withColumn("window_start", F.timestamp_seconds(F.unix_seconds("day_start") - F.col("_back") * 86400))
-    agg = spread.groupBy("window_start", "domain").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"), F.sum("hits").alias("hits"))
-    return agg.select("window_start", F.timestamp_seconds(F.unix_seconds("window_start") + days * 86400)
-                      .alias("window_end"), "domain", F.least("visitors", "hits").alias("visitors"), "hits")
+    """``days``-day windows sliding daily, from one sketch per day and domain.
+
+    Two neighbouring spans of 1, 2, 4, ... days make one of twice the length, for every start.  A window is then put
+    together from a few spans (30 days are 16, 8, 4 and 2), so a sketch is copied about twice per length and not once
+    for each of the windows that it counts in.
+    """
+    spans, length, parts, end = daily.withColumnRenamed("day_start", "start"), 1, [], days
+    while length <= days:
+        if days & length:
+            end -= length  # longer spans come first, this one ends where the shorter ones begin
+            parts.append(_moved(spans, end))
+        if 2 * length <= days:
+            spans = _union(spans.unionByName(_moved(spans, length)))
+        length *= 2
+    windows = _union(reduce(DataFrame.unionByName, parts))
+    return windows.select(
+        F.col("start").alias("window_start"), F.timestamp_seconds(F.unix_seconds("start") + days * 86400).alias("window_end"), "domain",
+        F.least(F.hll_sketch_estimate("sketch"), F.col("hits")).alias("visitors"), "hits")
 
 
 def _run(spark: SparkSession, stream: DataFrame, job: str, out_dir: str | None, keys: list[str],
          columns: list[str]) -> DataFrame:
     folder = output_folder(spark, job, out_dir)
     checkpoint = f"{folder}/_checkpoint" if out_dir else f"{checkpoint_root(spark)}/streams/{folder.rsplit('/', 1)[-1]}"
-    builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink"))
+    builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink", keys))
     run_to_end(builder, checkpoint)
     return current_table(spark, f"{folder}/sink", keys, columns)
 

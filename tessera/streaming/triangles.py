@@ -43,6 +43,6 @@ def stream_right_edge(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = output_folder(spark, "stream_right_edge", out_dir)
     checkpoint = f"{folder}/_checkpoint" if out_dir else f"{checkpoint_root(spark)}/streams/{folder.rsplit('/', 1)[-1]}"
     stream = right_edge_updates(cell_stream(spark, source or table_pattern(data_dir, "triangle_cells"), max_files))
-    builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink"))
+    builder = stream.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{folder}/sink", KEYS))
     run_to_end(builder, checkpoint)
     return current_table(spark, f"{folder}/sink", KEYS, COLUMNS)

@@ -77,3 +77,34 @@ def test_rolling_visitors_within_bounds(spark, sf0001, scratch):
         assert (end - start).days == 30 and start.hour == 0 and start.minute == 0
         assert r["hits"] >= exact_h
         assert abs(r["visitors"] - exact_v) <= 0.05 * max(exact_v, 1) + (r["hits"] - exact_h)
+
+
+def test_windows_from_spans_equal_all_days_together(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    first = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up visits: two domains with gaps between their days.
+    visits = [(first + dt.timedelta(days=d), d % 3 // 2 * "b" or "a", v) for d in (0, 1, 2, 5, 29, 30, 31, 44, 70) for v in range(d, d + 40, 2)]
+    rows = spark.createDataFrame(visits, "day_start timestamp, domain string, visitor long")
+    daily = rows.groupBy("day_start", "domain").agg(F.hll_sketch_agg("visitor", 14).alias("sketch"), F.count("*").alias("hits"))
+    for days in (1, 7, 30):
+        expected = {}
+        for day, domain, visitor in visits:
+            for back in range(days):
+                expected.setdefault((day - dt.timedelta(days=back), domain), []).append(visitor)
+        got = {(r.window_start.replace(tzinfo=dt.timezone.utc), r.domain): (r.window_end - r.window_start, r.visitors, r.hits)
+               for r in stream_traffic.rolling_windows(daily, days).collect()}
+        assert got == {k: (dt.timedelta(days=days), len(set(v)), len(v)) for k, v in expected.items()}
+
+
+def test_sink_reads_the_newest_base_and_later_batches(spark, scratch):
+    from tessera.streaming.sinks import current_table, upsert_batches
+    write, sink = upsert_batches(f"{scratch}/sink", ["k"], every=3), f"{scratch}/sink"
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):  # a restart repeats batch 4, and the last base has no later batch yet
+        write(spark.createDataFrame([(batch_id % 4, batch_id), (9, batch_id)], "k int, v int"), batch_id)
+    table = current_table(spark, sink, ["k"], ["k", "v"])
+    assert {tuple(r) for r in table.collect()} == {(0, 4), (1, 5), (2, 2), (3, 3), (9, 5)}
+    # A row put into a batch that the base already holds would only show up if old batches were still read.
+    spark.createDataFrame([(77, 0)], "k int, v int").write.mode("append").parquet(f"{sink}/level=batch/batch_id=1")
+    assert current_table(spark, sink, ["k"], ["k", "v"]).where("k = 77").count() == 0
