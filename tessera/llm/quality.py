@@ -5,6 +5,8 @@ language references, which are the mean character-class and common-word histogra
 language.  A text is rejected if it is far from every reference by Jensen-Shannon distance (0 for equal
 histograms, 1 for disjoint ones).  Histograms of short texts vary by chance, so each distance counts only from a
 minimum length.
+Common words say nothing about a language without a reference, so texts that don't declare one of the known languages
+are judged by their characters only.
 """
 
 from __future__ import annotations
@@ -120,8 +122,8 @@ def assess_quality(docs: DataFrame) -> DataFrame:
     ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in five-word windows that the text has twice or more), ``base_failed``,
     ``kept``, and the distances to the nearest reference, ``char_distance`` and ``word_distance`` (null for
-    texts too short to compare).  Columns of these names are replaced.  A null text counts as empty and fails.
-    The language only selects which documents make up a reference, so null or wrong ones don't harm a row.
+    texts too short to compare, and of words also for texts whose ``lang`` has no reference).  Columns of these names
+    are replaced.  A null text counts as empty and fails.
 
     Each text is read once; its measures are kept in the shared folder and judged from there.
     """
@@ -143,7 +145,8 @@ def assess_quality(docs: DataFrame) -> DataFrame:
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))) \
         .withColumn("char_distance", F.when(F.col("n_chars_all") >= MIN_CHARS_COMPARED, F.col("nearest.chars"))) \
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS_COMPARED, F.col("nearest.words"))) \
+        .withColumn("word_distance", F.when((F.col("n_words") >= MIN_WORDS_COMPARED) & F.col("lang").isin(list(COMMON_WORDS)),
+                                            F.col("nearest.words"))) \
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE)
                     & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
     return judged.select(*[F.col("row")[c].alias(c) for c in own], *added)
