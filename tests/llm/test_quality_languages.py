@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tessera.llm.quality import assess_quality
+from tessera.llm.quality import MAX_CHAR_DISTANCE, assess_quality
 
 # Made-up sentences: the words are real, their order is chance.
 ITALIAN = """il mare era calmo quando la barca tornò verso porto con pochi pesci e molte storie da raccontare ai bambini che
@@ -26,5 +26,5 @@ def test_clean_texts_without_a_reference_stay(spark):
         (40, prose(["xq", "zzk", "qpf", "wwv"] + [f"k{n}" for n in range(90)], 4), "en")]
     rows = {r.doc_id: r for r in assess_quality(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()}
     assert all(rows[k].kept for k in [*range(20), 30, 31, 32])
-    assert rows[30].word_distance is None and rows[30].char_distance < 0.1
+    assert rows[30].word_distance is None and rows[30].char_distance < MAX_CHAR_DISTANCE
     assert not rows[40].kept
