@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import dev_lag, quarter_end, quarter_start
+from tessera.functions.columns import dev_lag, month_index, quarter_end, quarter_start, safe_div
+from tessera.operators.triangles import value_at_offset
 
 OPEN_STATUSES = ["open", "reopened"]
 PAID_KINDS = ["payment", "recovery"]
@@ -132,3 +133,88 @@ def triangle_from_transactions(ledger: DataFrame, premium_by_quarter: DataFrame
         cum = cum.withColumn("earned_premium", F.lit(None).cast("double"))
     return cum.select(*slice_cols, "period_start", "period_end", "evaluation_date", "dev_lag", "earned_premium",
                       "paid_loss", "reported_loss", "reported_claims", "open_claims")
+
+
+def claim_frequency(triangle: DataFrame, slice_cols: Sequence[str] = ("program", "risk_basis")) -> DataFrame:
+    """Reported claims per unit of premium and reported loss per claim, for every cell of ``triangle``."""
+    return triangle.select(
+        *slice_cols, "period_start", "evaluation_date", "dev_lag", "earned_premium", "reported_claims", "reported_loss",
+        safe_div("reported_claims", "earned_premium").alias("frequency"),
+        safe_div("reported_loss", "reported_claims").alias("severity"))
+
+
+def settlement_curve(ledger: DataFrame, as_of: dt.date, by: str = "program") -> DataFrame:
+    """Share of claims still open by months since their report (the Kaplan-Meier estimate), per group.
+
+    A claim is settled on the first row from which on all its rows are closed; one that isn't settled by ``as_of``
+    counts as at risk up to its age then, and no further.  After one row per claim, everything is bounded by the
+    number of months.
+    """
+    rows = distinct_transactions(ledger).where(
+        (F.col("booked_date") >= F.col("accident_date")) & (F.col("booked_date") <= F.lit(as_of)))
+    place = F.struct("booked_date", "txn_id")
+    last_open = F.max(F.when(F.col("claim_status") != "closed", place)).over(Window.partitionBy(by, "claim_id"))
+    closing = F.col("_last_open").isNull() | (place > F.col("_last_open"))
+    claims = rows.withColumn("_last_open", last_open).groupBy(by, "claim_id").agg(
+        F.min("booked_date").alias("_reported"), F.min(F.when(closing, F.col("booked_date"))).alias("_settled"))
+    age = month_index(F.coalesce("_settled", F.lit(as_of))) - month_index("_reported")
+    leaving = claims.groupBy(by, age.cast("int").alias("age")).agg(
+        F.count(F.lit(1)).alias("_leaving"), F.count("_settled").alias("_settled"))
+    ages = leaving.groupBy(by).agg(F.max("age").alias("_oldest")).select(
+        by, F.explode(F.sequence(F.lit(0), F.col("_oldest"))).alias("age"))
+    older = Window.partitionBy(by).orderBy(F.col("age").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    younger = Window.partitionBy(by).orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ages.join(leaving, [by, "age"], "left").select(
+        by, "age", F.sum(F.coalesce("_leaving", F.lit(0))).over(older).alias("at_risk"),
+        F.coalesce("_settled", F.lit(0)).alias("settled"))
+    return counted.withColumn("open_share", F.product(1 - F.col("settled") / F.col("at_risk")).over(younger))
+
+
+def _residual_spreads(triangle: DataFrame, pattern: DataFrame, measure: str, step: int,
+                      slice_cols: Sequence[str]) -> DataFrame:
+    """Per slice an array over its lags in order: factor, volume behind it and the spread of its residuals."""
+    paired = value_at_offset(triangle, measure, step, "_next", slice_cols).where(
+        F.col(measure).isNotNull() & F.col("_next").isNotNull()).join(
+        pattern.select(*slice_cols, "dev_lag", "factor"), [*slice_cols, "dev_lag"])
+    value, residual = F.col(measure), F.col("_next") - F.col("factor") * F.col(measure)
+    per_lag = paired.groupBy(*slice_cols, "dev_lag", "factor").agg(
+        F.sum(value).alias("volume"), F.count_if(value > 0).alias("n"),
+        F.sum(F.when(value > 0, residual * residual / value)).alias("squares"))
+    ordered = per_lag.groupBy(*slice_cols).agg(
+        F.array_sort(F.collect_list(F.struct("dev_lag", "factor", "volume", "n", "squares"))).alias("_lags"))
+
+    def spread(done: Column, lag: Column) -> Column:
+        before, last = (F.try_element_at(done, F.lit(k))["spread"] for k in (-2, -1))
+        single = F.when(before == 0, F.lit(0.0)).when(
+            before.isNotNull() & last.isNotNull(), F.least(before, last, F.try_divide(last * last, before)))
+        return F.when(lag["n"] > 1, F.try_divide(lag["squares"], lag["n"] - 1)).when(lag["n"] == 1, single)
+
+    none = F.array().cast("array<struct<dev_lag:int,factor:double,volume:double,spread:double>>")
+    return ordered.select(*slice_cols, F.aggregate("_lags", none, lambda done, lag: F.concat(done, F.array(F.struct(
+        lag["dev_lag"].alias("dev_lag"), lag["factor"].alias("factor"), lag["volume"].alias("volume"),
+        spread(done, lag).alias("spread"))))).alias("_lags"))
+
+
+def reserve_uncertainty(projection: DataFrame, triangle: DataFrame, pattern: DataFrame, measure: str = "paid_loss",
+                        step: int = 3, slice_cols: Sequence[str] = ("program", "risk_basis")) -> DataFrame:
+    """``projection`` with the standard error of each period's reserve, after Mack's chain-ladder formula (1993).
+
+    The error sums, over the steps a period still has to go, how far past periods strayed from the factor
+    (process) and how little volume the factor rests on (estimation).  A lag seen in one period only has no spread
+    of its own and takes one from the two lags before.  Null where a factor, volume or amount isn't positive, or
+    where a spread is missing.  The lags of a slice are an array of at most one entry a quarter.
+    """
+    def ahead(sofar: Column, lag: Column) -> Column:
+        usable = (lag["factor"] > 0) & (sofar["amount"] > 0) & (lag["volume"] > 0)
+        part = F.when(usable, F.try_divide(lag["spread"], lag["factor"] * lag["factor"]) * (
+            F.try_divide(F.lit(1.0), sofar["amount"]) + F.try_divide(F.lit(1.0), lag["volume"])))
+        return F.struct((sofar["amount"] * lag["factor"]).alias("amount"), (sofar["variance"] + part).alias("variance"))
+
+    spreads = _residual_spreads(triangle, pattern, measure, step, slice_cols)
+    rows = projection.join(spreads, list(slice_cols), "left")
+    to_go = F.filter(F.coalesce("_lags", F.array()), lambda lag: lag["dev_lag"] >= F.col("dev_lag"))
+    start = F.struct(F.col(measure).alias("amount"), F.lit(0.0).alias("variance")).cast(
+        "struct<amount:double,variance:double>")
+    variance = F.aggregate(to_go, start, ahead)["variance"]
+    return rows.withColumn("standard_error", F.round(F.col("ultimate_loss") * F.sqrt(variance), 2)).withColumn(
+        "reserve", F.round("reserve", 2)).drop("_lags")

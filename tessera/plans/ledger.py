@@ -68,6 +68,26 @@ def reserve_projection(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(_project(triangle, pattern), f"{folder}/projection")
 
 
+def reserve_uncertainty(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        as_of: dt.date = AS_OF) -> DataFrame:
+    """Reserve per program and accident quarter with its standard error, from the tables of a reserve projection."""
+    folder = output_folder(spark, "reserve_uncertainty", out_dir)
+    projection = reserve_projection(spark, data_dir, folder, as_of)
+    triangle, pattern = (spark.read.parquet(f"{folder}/{name}") for name in ("triangle", "pattern"))
+    return reserving.reserve_uncertainty(projection, triangle, pattern, slice_cols=SLICE).select(
+        *SLICE, "period_start", "dev_lag", "paid_loss", "ultimate_loss", "reserve", "standard_error")
+
+
+def claim_frequency_by_program(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Claims per unit of premium, apart from loss per claim, at each evaluation of each accident quarter."""
+    return reserving.claim_frequency(_triangles(spark, data_dir, as_of), SLICE)
+
+
+def claim_settlement_curve(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of claims still open by months since their report, per program."""
+    return reserving.settlement_curve(read_table(spark, data_dir, "claim_transactions"), as_of)
+
+
 def ledger_reserve_movement(spark: SparkSession, data_dir: str, earlier: dt.date = dt.date(2025, 12, 31),
                             later: dt.date = AS_OF) -> DataFrame:
     """Change in projected ultimate loss and reserve per program and accident quarter between two as-of dates.
@@ -159,3 +179,28 @@ SELECT a.program, a.risk_basis, a.period_start, a.period_end, a.evaluation_date,
 FROM amt a LEFT JOIN op o USING (program, risk_basis, period_start, evaluation_date)
 LEFT JOIN prem p ON p.program = a.program AND p.period_start = a.period_start
 """
+
+CLAIM_FREQUENCY_SQL = f"""
+SELECT program, risk_basis, period_start, evaluation_date, lag, ep, claims, loss, claims / NULLIF(ep, 0), loss / NULLIF(claims, 0)
+FROM ({TRIANGLE_FROM_TRANSACTIONS_SQL})
+  t(program, risk_basis, period_start, period_end, evaluation_date, lag, ep, paid, loss, claims, open_claims)
+"""
+
+SETTLEMENT_CURVE_SQL = """
+WITH t AS (
+  SELECT program, claim_id, booked_date,
+         count(*) FILTER (WHERE claim_status <> 'closed') OVER (
+           PARTITION BY program, claim_id ORDER BY booked_date, txn_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS later
+  FROM (SELECT DISTINCT ON (txn_id) * FROM claim_transactions)
+  WHERE booked_date >= accident_date AND booked_date <= DATE '2026-06-30'),
+c AS (SELECT program, min(booked_date) AS reported, min(booked_date) FILTER (WHERE later = 0) AS settled
+      FROM t GROUP BY program, claim_id),
+a AS (SELECT program, settled IS NOT NULL AS done, (year(e) - year(reported)) * 12 + month(e) - month(reported) AS age
+      FROM (SELECT *, coalesce(settled, DATE '2026-06-30') AS e FROM c)),
+g AS (SELECT program, unnest(range(max(age) + 1)) AS age FROM a GROUP BY program),
+n AS (SELECT g.program, g.age, count(*) AS at_risk, count(*) FILTER (WHERE done AND a.age = g.age) AS settled
+      FROM g JOIN a ON a.program = g.program AND a.age >= g.age GROUP BY ALL)
+SELECT program, CAST(age AS INTEGER), at_risk, settled,
+       product(1 - settled / at_risk) OVER (PARTITION BY program ORDER BY age)
+FROM n
+"""
