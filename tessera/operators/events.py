@@ -188,3 +188,51 @@ def return_to_baseline(events: DataFrame, anchors: DataFrame, window_days: int =
     return stats.join(back, ["company", "anchor"], "left").select(
         "company", "anchor", "baseline", "peak_day", "peak_count", "return_day",
         F.datediff("return_day", "peak_day").alias("days_to_return"))
+
+
+def _first_day_past(day: str | Column, months: int) -> Column:
+    """The first day that, moved back by ``months``, lies after ``day``; a month's last day stands for all beyond it."""
+    moved = F.add_months(day, months)
+    return F.date_add(F.when(F.last_day(day) == day, F.last_day(moved)).otherwise(moved), 1)
+
+
+def turning_points(events: DataFrame, months: int = 4, category: str = "product", event_id: str = "complaint_id",
+                   day: str = "received") -> DataFrame:
+    """Per company the day around which its events rose most, and the category behind the rise.
+
+    Every day with full windows of ``months`` on both sides is considered.  An event counts as "after" for a run of
+    days and as "before" for the next run, so it changes the two counts on three days only: running sums over those
+    days cover the whole calendar, and a company has at most three rows for each day on which it has events.
+    Companies that never rose are left out; of equal rises the earliest day counts.
+    """
+    daily = events.groupBy("company", category, F.col(day).alias("day")).agg(F.count_distinct(event_id).alias("n"))
+    span = events.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).select(
+        _first_day_past(F.date_sub("lo", 1), months).alias("_first"),
+        F.date_sub(_first_day_past(F.date_add("hi", 1), -months), 1).alias("_last"))
+    total = daily.groupBy("company", "day").agg(F.sum("n").alias("n"))
+
+    def step(at: Column, before: Column, after: Column) -> Column:
+        return F.struct(at.alias("anchor"), before.alias("before"), after.alias("after"))
+
+    n, none = F.col("n"), F.lit(0).cast("long")
+    steps = total.select("company", F.inline(F.array(
+        step(_first_day_past(F.col("day"), -months), none, n), step(F.date_add("day", 1), n, -n),
+        step(_first_day_past(F.col("day"), months), -n, none))))
+    # One row holds the first and last day to consider.
+    steps = steps.crossJoin(F.broadcast(span)).withColumn("anchor", F.greatest("anchor", "_first")).where(
+        F.col("anchor") <= F.col("_last")).groupBy("company", "anchor").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after"))
+    sofar = Window.partitionBy("company").orderBy("anchor").rowsBetween(Window.unboundedPreceding, 0)
+    counts = steps.select("company", "anchor", F.sum("before").over(sofar).alias("before"),
+                          F.sum("after").over(sofar).alias("after")).where(F.col("after") > F.col("before"))
+    best = counts.groupBy("company").agg(F.min_by(
+        F.struct("anchor", "before", "after"), F.struct(F.col("before") - F.col("after"), "anchor")).alias("_best")).select(
+        "company", "_best.*")
+    signed = F.when(F.col("day") >= F.col("anchor"), n).otherwise(-n)
+    rises = daily.join(best, "company").where(
+        (F.col("day") >= F.add_months("anchor", -months)) & (F.col("day") < F.add_months("anchor", months))).groupBy(
+        *best.columns, category).agg(F.sum(signed).alias("_rise"))
+    return rises.groupBy(*best.columns).agg(F.min_by(
+        F.struct(category, "_rise"), F.struct(-F.col("_rise"), category)).alias("_top")).select(
+        *best.columns, growth("after", "before").alias("growth"), f"_top.{category}",
+        F.col("_top._rise").alias(f"{category}_rise"))

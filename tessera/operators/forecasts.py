@@ -44,3 +44,13 @@ def accuracy_by_split(df: DataFrame, split: Column, correct: Column) -> DataFram
     return df.groupBy(split.alias("split")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(correct).alias("n_correct")
     ).withColumn("accuracy", F.col("n_correct") / F.col("n"))
+
+
+def calibration(forecasts: DataFrame, by: str = "source", bands: int = 10) -> DataFrame:
+    """Per source and band of probability: forecasts, their mean, the share that came true and the Brier score."""
+    bounds = F.array(*[F.lit(i / bands) for i in range(1, bands)])
+    band = F.size(F.filter(bounds, lambda bound: bound <= F.col("probability")))
+    off = F.col("probability") - F.col("won").cast("double")
+    return forecasts.where(F.col("probability").isNotNull()).groupBy(by, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean_p"),
+        F.avg(F.col("won").cast("double")).alias("won_share"), F.avg(off * off).alias("brier"))

@@ -212,3 +212,20 @@ def rank_history(ranked: DataFrame, labels: Sequence[str]) -> DataFrame:
         *[F.max(F.when(F.col("snapshot") == label, F.col(v))).alias(f"{label}_{v}") for label in labels for v in values],
         F.count("*").cast("int").alias("snapshots"))
     return wide.select("domain", *[f"{label}_{v}" for label in labels for v in values], "snapshots")
+
+
+def landing_pages(hits: DataFrame) -> DataFrame:
+    """Visits, bounces and downloads per domain and the page on which a visit began.
+
+    A visit is one domain key and visit_id.  One aggregate per visit tells all: a bounce has equal smallest and
+    greatest hit_id, so re-delivered hits need no step of their own, and a hot domain is spread by its visits.
+    """
+    seen = hits.select(clean_key("domain").alias("domain"), "visit_id", "hit_id", "hit_type", "event_ts",
+                       F.regexp_extract("path", "^[^?#]*", 0).alias("_page"))
+    viewed = F.when(F.col("hit_type") == "pageview", F.struct("event_ts", "hit_id"))
+    visits = seen.groupBy("domain", "visit_id").agg(
+        F.min_by("_page", viewed).alias("landing_page"), (F.min("hit_id") == F.max("hit_id")).alias("_bounced"),
+        F.bool_or(F.col("hit_type") == "download").alias("_downloaded"))
+    return visits.groupBy("domain", "landing_page").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("_bounced").alias("bounces"),
+        F.count_if("_downloaded").alias("downloads")).withColumn("bounce_share", F.col("bounces") / F.col("visits"))

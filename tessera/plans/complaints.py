@@ -89,6 +89,11 @@ def narrative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.field_coverage(complaints(spark, data_dir), trimmed_or_null("narrative").isNotNull())
 
 
+def company_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day around which each company's complaints rose most, found without knowing any event."""
+    return ev.turning_points(complaints(spark, data_dir), MONTHS)
+
+
 def return_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-event level, post-event peak and the day the 7-day mean is back to the level."""
     return ev.return_to_baseline(complaints(spark, data_dir), ev.anchor_table(spark, [(COMPANY, ANCHOR)], MONTHS))
@@ -197,3 +202,18 @@ SELECT 'Nordvik Consumer Finance', DATE '2024-09-01', baseline, peak_day, (SELEC
        rd, CAST(rd - peak_day AS INTEGER)
 FROM st, r
 """
+
+TURNING_POINTS_SQL = f"""
+WITH c AS {_DEDUP},
+cal AS (SELECT CAST(unnest(generate_series(min(received), max(received) + 200, INTERVAL 1 DAY)) AS DATE) AS anchor,
+               min(received) AS lo, max(received) AS hi FROM c),
+w AS (SELECT anchor, CAST(anchor - INTERVAL 4 MONTH AS DATE) AS b0, CAST(anchor + INTERVAL 4 MONTH AS DATE) AS a1
+      FROM cal WHERE anchor - INTERVAL 4 MONTH >= lo AND anchor + INTERVAL 4 MONTH <= hi + 1),
+p AS (SELECT company, anchor, product, count(*) FILTER (WHERE received < anchor) AS b,
+             count(*) FILTER (WHERE received >= anchor) AS a
+      FROM c JOIN w ON received >= b0 AND received < a1 GROUP BY ALL),
+best AS (SELECT DISTINCT ON (company) company, anchor, sum(b) AS b, sum(a) AS a FROM p GROUP BY company, anchor
+         HAVING sum(a) > sum(b) ORDER BY company, sum(a) - sum(b) DESC, anchor)
+SELECT DISTINCT ON (company) company, anchor, best.b, best.a, best.a / NULLIF(best.b, 0) - 1, product, p.a - p.b
+FROM best JOIN p USING (company, anchor) ORDER BY company, p.a - p.b DESC, product
+"""

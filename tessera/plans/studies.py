@@ -88,6 +88,11 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
                                                (F.col("probability") >= 0.5).alias("predicted"))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source's probabilities came true, by tenths."""
+    return fc.calibration(read_table(spark, data_dir, "game_forecasts"))
+
+
 def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted per source, with class and source totals."""
     return evaluation.confusion_matrix(_cases(spark, data_dir), ["source"]).select("source", "actual", "predicted", "n")
@@ -181,3 +186,13 @@ SELECT source, 'weighted', sum(coalesce(pr, 0) * sup) / sum(sup), sum(coalesce(r
        sum(coalesce(f1, 0) * sup) / sum(sup), any_value(n), any_value(ok) / any_value(n)
 FROM f GROUP BY source
 """
+
+FORECAST_CALIBRATION_SQL = """
+SELECT source, CAST(CASE WHEN probability >= 0.9::DOUBLE THEN 9 WHEN probability >= 0.8::DOUBLE THEN 8
+                         WHEN probability >= 0.7::DOUBLE THEN 7 WHEN probability >= 0.6::DOUBLE THEN 6
+                         WHEN probability >= 0.5::DOUBLE THEN 5 WHEN probability >= 0.4::DOUBLE THEN 4
+                         WHEN probability >= 0.3::DOUBLE THEN 3 WHEN probability >= 0.2::DOUBLE THEN 2
+                         WHEN probability >= 0.1::DOUBLE THEN 1 ELSE 0 END AS INTEGER) AS band,
+       count(*), avg(probability), avg(won::INTEGER), avg((probability - won::INTEGER) ** 2)
+FROM game_forecasts GROUP BY ALL
+"""

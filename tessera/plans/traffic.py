@@ -147,6 +147,11 @@ def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.returning_visitors(read_table(spark, data_dir, "site_hits"), HIT_SNAPSHOT_ENDS)
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits began, per domain: how many left at once and how many led to a download."""
+    return snap.landing_pages(read_table(spark, data_dir, "site_hits"))
+
+
 def domain_rank_history(spark: SparkSession, paths_by_label: dict[str, str]) -> DataFrame:
     """Follow each domain through downloaded snapshot files: rank, visits and pageviews in every one."""
     lines = read_snapshots(spark, paths_by_label, SNAPSHOT_LINES_CSV)
@@ -347,3 +352,12 @@ SELECT domain, count(*) FILTER (WHERE jan), count(*) FILTER (WHERE apr), count(*
        count(*) FILTER (WHERE jan AND apr) / NULLIF(count(*) FILTER (WHERE jan), 0)
 FROM seen WHERE jan OR apr GROUP BY domain
 """
+
+LANDING_PAGES_SQL = f"""
+WITH h AS (SELECT DISTINCT ON (hit_id) *, {_DOMAIN_KEY} AS key FROM site_hits),
+first AS (SELECT DISTINCT ON (key, visit_id) key, visit_id, regexp_replace(path, '[?#].*$', '', 's') AS page
+          FROM h WHERE hit_type = 'pageview' ORDER BY key, visit_id, event_ts, hit_id),
+v AS (SELECT key, visit_id, count(*) AS n, count(*) FILTER (WHERE hit_type = 'download') AS d FROM h GROUP BY ALL)
+SELECT key, page, count(*), count(*) FILTER (WHERE n = 1), count(*) FILTER (WHERE d > 0), count(*) FILTER (WHERE n = 1) / count(*)
+FROM v LEFT JOIN first USING (key, visit_id) GROUP BY ALL
+"""

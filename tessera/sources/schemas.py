@@ -98,6 +98,11 @@ GAME_FORECASTS = _struct(
 
 PAGES = _struct(("page_id", _L), ("url", _S), ("html", _S))
 
+POSTS = _struct(
+    ("post_id", _L), ("url", _S), ("title", _S), ("published", _TS), ("modified", _TS), ("draft", _B),
+    ("external_url", _S), ("categories", T.ArrayType(_S)), ("tags", T.ArrayType(_S)),
+)
+
 BORDEREAUX = _struct(
     ("line_id", _L), ("source_file", _S), ("cedent", _S), ("basis", _S), ("quarter", _S), ("months", _S), ("premium", _S),
     ("paid", _S), ("incurred", _S), ("claims_reported", _S), ("claims_open", _S), ("received_ts", _TS),
@@ -117,5 +122,6 @@ TABLES: dict[str, T.StructType] = {
     "registrations": REGISTRATIONS,
     "game_forecasts": GAME_FORECASTS,
     "pages": PAGES,
+    "posts": POSTS,
     "bordereaux": BORDEREAUX,
 }

@@ -20,6 +20,7 @@ CASES = [
     ("category_mix_on_day", plans.CATEGORY_MIX_SQL),
     ("narrative_coverage", plans.NARRATIVE_COVERAGE_SQL),
     ("return_to_baseline", plans.RETURN_TO_BASELINE_SQL),
+    ("company_turning_points", plans.TURNING_POINTS_SQL),
 ]
 
 

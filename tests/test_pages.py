@@ -12,6 +12,7 @@ CASES = [
     ("page_excerpts", pages.PAGE_EXCERPTS_SQL),
     ("page_metadata", pages.PAGE_METADATA_SQL),
     ("category_index", pages.CATEGORY_INDEX_SQL),
+    ("latest_documents", pages.LATEST_DOCUMENTS_SQL),
 ]
 
 

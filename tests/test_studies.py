@@ -23,6 +23,7 @@ CASES = [
     (studies, "top_names", studies.TOP_NAMES_SQL),
     (studies, "forecast_consensus", studies.FORECAST_CONSENSUS_SQL),
     (studies, "forecast_outcomes", studies.FORECAST_OUTCOMES_SQL),
+    (studies, "forecast_calibration", studies.FORECAST_CALIBRATION_SQL),
     (studies, "decision_list_picks", studies.DECISION_LIST_SQL),
     (studies, "accuracy_by_split", studies.ACCURACY_BY_SPLIT_SQL),
     (studies, "forecast_confusion_matrix", studies.CONFUSION_MATRIX_SQL),

@@ -42,6 +42,11 @@ def test_lookup_fill_persistent_shift_preview_flag(spark, sf001):
     assert_matches_sql(traffic.flag_even_visits(spark, sf001), traffic.FLAG_EVEN_VISITS_SQL, sf001)
 
 
+def test_landing_pages(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_matches_sql(traffic.landing_pages(spark, d), traffic.LANDING_PAGES_SQL, d)
+
+
 def test_hit_snapshots_and_movers(spark, sf001, scratch):
     assert_matches_sql(traffic.traffic_snapshot_from_hits(spark, sf001), traffic.HIT_SNAPSHOTS_SQL, sf001)
     movers = traffic.hit_traffic_movers(spark, sf001, out_dir=f"{scratch}/movers")
