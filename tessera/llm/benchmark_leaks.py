@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.stages import stored
 from tessera.llm.words import LOWER, WHITE, batches_of, text_bytes, window_hashes, word_hashes, word_spans
 
 ERROR_PERCENT = 10
-#: Items with fewer words occur by chance and are not searched for.
+#: Items with fewer words occur by chance; a document isn't left out for them.
 MIN_ITEM_WORDS = 8
 BLOCK_WORDS = 2_000_000
 
@@ -56,41 +57,63 @@ def best_match(item: list[int], text: list[int], budget: int) -> tuple[int, int]
     return best
 
 
+class PieceTable:
+    """Pieces of one length by their hashes."""
+
+    def __init__(self):
+        self.by_hash: dict[int, list[tuple[int, int]]] = defaultdict(list)
+
+    def add(self, digest: int, item: int, offset: int) -> None:
+        self.by_hash[digest].append((item, offset))
+
+    def close(self) -> None:
+        self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.known = np.array(sorted(self.by_hash), dtype=np.uint64)
+        self.seen[self.known & np.uint64(len(self.seen) - 1)] = True
+
+    def hits(self, found: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Places whose hash is known, with the items and offsets behind it."""
+        maybe = self.seen[found & np.uint64(len(self.seen) - 1)]
+        found, at = found[maybe], at[maybe]
+        hit = np.isin(found, self.known)
+        for digest, place in zip(found[hit].tolist(), at[hit].tolist()):
+            yield place, self.by_hash[digest]
+
+
 class ItemIndex:
     """A block of test items with the hashes of their pieces; small enough to travel with every task."""
 
-    def __init__(self, item_ids: list, texts: list[str | None]):
+    def __init__(self, item_ids: list, texts: list[str | None], min_words: int = 1):
         *_, bounds, hashes = _plain_words(pa.array(texts, pa.string()))
         self.items, pieces = [], []
         for i, (first, last) in enumerate(zip(bounds, bounds[1:])):
             n = int(last - first)
-            if n >= MIN_ITEM_WORDS:
+            if n >= min_words:
                 budget = n * ERROR_PERCENT // 100
                 pieces += [(len(self.items), k * (n // (budget + 1))) for k in range(budget + 1)]
                 self.items.append((item_ids[i], hashes[first:last].tolist(), budget))
-        self.width = min((len(words) // (budget + 1) for _, words, budget in self.items), default=0)
-        self.by_hash: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # Long items are looked up by the shortest piece of any; short ones, which have no edits, by their own length.
+        sizes = [len(words) // (budget + 1) for _, words, budget in self.items]
+        common = min((size for size, (_, words, _) in zip(sizes, self.items) if len(words) >= MIN_ITEM_WORDS), default=0)
+        self.tables: dict[int, PieceTable] = defaultdict(PieceTable)
         for item, offset in pieces:
-            begin = np.array(self.items[item][1][offset:offset + self.width], dtype=np.uint64)
-            self.by_hash[int(window_hashes(begin, np.array([0, self.width]), self.width)[0][0])].append((item, offset))
-        self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.known = np.array(sorted(self.by_hash), dtype=np.uint64)
-        self.seen[self.known & np.uint64(len(self.seen) - 1)] = True
+            words = self.items[item][1]
+            width = common if len(words) >= MIN_ITEM_WORDS else len(words)
+            begin = np.array(words[offset:offset + width], dtype=np.uint64)
+            self.tables[width].add(int(window_hashes(begin, np.array([0, width]), width)[0][0]), item, offset)
+        for table in self.tables.values():
+            table.close()
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, edits, and the first and last byte (exclusive) of the best match of each item in a text."""
-        offsets, starts, ends, bounds, hashes = _plain_words(texts)
         if not self.items:
             return
-        found, at = window_hashes(hashes, bounds, self.width)
-        maybe = self.seen[found & np.uint64(len(self.seen) - 1)]
-        found, at = found[maybe], at[maybe]
-        hit = np.isin(found, self.known)
+        offsets, starts, ends, bounds, hashes = _plain_words(texts)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried = set()
-        for digest, place in zip(found[hit].tolist(), at[hit].tolist()):
+        for place, known in (hit for width, table in self.tables.items() for hit in table.hits(*window_hashes(hashes, bounds, width))):
             row = int(np.searchsorted(bounds, place, side="right")) - 1
-            for item, offset in self.by_hash[digest]:
+            for item, offset in known:
                 _, words, budget = self.items[item]
                 if (row, item, place - offset) in tried or best.get((row, item), (1,))[0] == 0:
                     continue
@@ -105,17 +128,17 @@ class ItemIndex:
             yield row, item, errors, int(starts[first] - offsets[row]), int(ends[last - 1] - offsets[row])
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The items in blocks of about ``BLOCK_WORDS`` words, so that what a task holds is bounded."""
+def _blocks(benchmark: DataFrame, min_words: int = 1) -> Iterator[ItemIndex]:
+    """The items of ``min_words`` or more in blocks of about ``BLOCK_WORDS`` words, so that what a task holds is bounded."""
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", F.col("text").cast("string").alias("text")).toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text or "") // 5 + 1
         if size >= BLOCK_WORDS:
-            yield ItemIndex(ids, texts)
+            yield ItemIndex(ids, texts, min_words)
             ids, texts, size = [], [], 0
-    yield ItemIndex(ids, texts)
+    yield ItemIndex(ids, texts, min_words)
 
 
 def _finder(index) -> Callable:
@@ -148,7 +171,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every item of ``benchmark`` (``item_id``, ``text``) found in a text of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``edits`` (words changed, added or dropped) and the best match's place in
-    the text as characters, ``start`` to ``end`` (exclusive).  Null and empty texts match nothing, on either
+    the text as characters, ``start`` to ``end`` (exclusive).  Items under ten words must occur unchanged.  Null and empty texts match nothing, on either
     side; repeated items and repeated rows are reported each time.
     """
     spark, found = docs.sparkSession, None
@@ -160,8 +183,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``text`` holds an item of ``benchmark``."""
-    for block in _blocks(benchmark):
+def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """``docs`` without the rows whose ``text`` holds an item of ``benchmark`` of at least ``min_words`` words."""
+    for i, block in enumerate(_blocks(benchmark, min_words)):
+        # Each block has its own pass, so that a task never holds two.
+        docs = stored(docs, "clean_so_far") if i else docs
         docs = docs.mapInArrow(_cleaner(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
     return docs

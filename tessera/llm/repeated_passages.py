@@ -28,6 +28,9 @@ PASSAGE_WORDS = 50
 MARK_WORDS = 20
 LINE_WORDS = 5
 
+#: What tells texts apart: rows that share a doc_id have the hashes of their texts as versions, all others 0.
+KEY = ["doc_id", "version"]
+
 _REACH = PASSAGE_WORDS - MARK_WORDS + 1
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
@@ -58,6 +61,10 @@ def _lines(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> tuple[np
     return np.concatenate([lines, paragraphs[several]]), np.concatenate([sizes, whole[several]])
 
 
+def _keys(part: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    return [part[name].take(pa.array(rows)) for name in KEY]
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batches_of(batch, "text"):
@@ -74,8 +81,8 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.concatenate([at[chosen], first])
             doc = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(doc)), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32)),
-                 pa.array(words.astype(np.int32))], names=["doc_id", "mark", "place", "words"])
+                [*_keys(part, doc), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32)),
+                 pa.array(words.astype(np.int32))], names=[*KEY, "mark", "place", "words"])
 
 
 def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -103,8 +110,8 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, at = found[near], at[near]
             doc = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(doc)), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32))],
-                names=["doc_id", "digest", "place"])
+                [*_keys(part, doc), pa.array(found.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32))],
+                names=[*KEY, "digest", "place"])
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]]:
@@ -124,12 +131,12 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in batches_of(whole, "text"):
-            rows = pc.fill_null(pc.greater(pc.list_value_length(batch["places"]), 0), False)
+            rows = pc.fill_null(pc.greater(pc.list_value_length(batch["removed"]), 0), False)
             touched = batch.filter(rows)
             texts, removed = [], []
             if len(touched):
                 data, offsets, starts, ends, bounds, _ = _words(touched["text"])
-                doc, places = _listed(touched["places"])
+                doc, places = _listed(touched["removed"])
                 first, words = (pc.struct_field(places, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
                 gone = _covered(doc, first, first + words, bounds)
                 for i in range(len(touched)):
@@ -144,8 +151,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             at = np.cumsum(np.asarray(rows)) - 1
             spans = pa.array([*removed, []], kind).take(pa.array(np.where(np.asarray(rows), at, len(removed))))
-            columns = [new if n == "text" else spans if n == "places" else batch[n] for n in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, names=["removed" if n == "places" else n for n in batch.schema.names])
+            columns = [new if n == "text" else spans if n == "removed" else batch[n] for n in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -154,26 +161,31 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``docs`` with the shortened ``text`` and a column ``removed``, the spans (start, end) that were
     cut, as characters of the original text; it replaces a column of that name.  "Before" means in a smaller
     doc_id or earlier in the same text, for passages at least 50 words.  Rows without repeats, also null and
-    empty texts, come back as they are, with no spans.  Rows with a null doc_id are left alone, and rows that
-    share a doc_id count as one document.
+    empty texts, come back as they are, with no spans.  Rows with a null doc_id are left alone.  Different texts
+    that share a doc_id are compared like other texts, in a fixed order; rows equal in both count as one text.
     """
-    docs = docs.drop("removed", "places").withColumn("text", F.col("text").cast("string"))
+    docs = docs.drop("removed").withColumn("text", F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = stored(texts.mapInArrow(_marks, "doc_id long, mark long, place int, words int"), "marks")
+    shared = stored(texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"), "shared_ids")
+    texts = texts.join(shared, "doc_id", "left").select(
+        "doc_id", F.when(F.col("n") > 1, F.xxhash64("text")).otherwise(F.lit(0)).alias("version"), "text")
+    found = stored(texts.mapInArrow(_marks, "doc_id long, version long, mark long, place int, words int"), "marks")
     marks, lines = found.where("words = 0").drop("words"), found.where("words > 0").withColumnRenamed("mark", "digest")
     # Counts are written before they are joined, so that Spark can split the rows of a very common mark.
     common = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "common_marks")
-    places = marks.join(common, "mark").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    passages = stored(texts.join(places, "doc_id").mapInArrow(
-        _passages, "doc_id long, digest long, place int"), "passages").withColumn("words", F.lit(PASSAGE_WORDS))
+    places = marks.join(common, "mark").groupBy(*KEY).agg(F.collect_set("place").alias("places"))
+    passages = stored(texts.join(places, KEY).mapInArrow(
+        _passages, "doc_id long, version long, digest long, place int"), "passages").withColumn("words", F.lit(PASSAGE_WORDS))
 
     def later(units: DataFrame, name: str, apart: int) -> DataFrame:
         first = stored(units.groupBy("digest").agg(
-            F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), name)
+            F.min(F.struct(*KEY, "place")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), name)
         return units.join(first, "digest").where(
-            (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + apart)).select("doc_id", "place", "words")
+            (F.col("doc_id") != F.col("first.doc_id")) | (F.col("version") != F.col("first.version"))
+            | (F.col("place") >= F.col("first.place") + apart)).select(*KEY, "place", "words")
 
     again = later(passages, "first_passages", PASSAGE_WORDS).union(later(lines, "first_lines", 1))
-    cuts = stored(again.groupBy("doc_id").agg(F.collect_set(F.struct("place", "words")).alias("places")), "cuts")
+    cuts = stored(again.groupBy(*KEY).agg(F.collect_set(F.struct("place", "words")).alias("removed")), "cuts")
+    mine = (F.col("docs.doc_id") == F.col("cuts.doc_id")) & F.col("cuts.version").isin(F.lit(0), F.xxhash64("docs.text"))
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", SPANS)])
-    return docs.join(cuts, "doc_id", "left").select(*docs.columns, "places").mapInArrow(_cut, schema)
+    return docs.alias("docs").join(cuts.alias("cuts"), mine, "left").select("docs.*", "removed").mapInArrow(_cut, schema)
