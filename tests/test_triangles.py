@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -229,3 +231,45 @@ def test_backtest_adds_up_on_submitted_cells(spark, sf001):
     foretold = [r for r in rows if r.ratio is not None]
     assert foretold and all(abs(r.error - (r.actual_paid - r.expected_paid)) < 1e-6 for r in foretold)
     assert all(r.evaluation_date <= dt.date(2025, 6, 30) for r in rows)
+
+
+def _metrics_by_slice(data_dir: str) -> Counter:
+    """Cells with a value, by slice and chart metric, counted cell by cell."""
+    rows = duck_rows(plans.CURRENT_CELLS_SQL, data_dir)
+    lag = {r[:5]: (r[4].year - r[3].year) * 12 + r[4].month - r[3].month for r in rows}
+    paid = {(*r[:3], lag[r[:5]]): r[6] for r in rows}
+    found: Counter = Counter()
+    for r in rows:
+        premium, loss, reported, claims, opened = r[5:10]
+        values = {"paidLoss": loss is not None, "reportedLoss": reported is not None, "earnedPremium": premium is not None,
+                  "paidLossRatio": loss is not None and bool(premium), "reportedLossRatio": reported is not None and bool(premium),
+                  "paidAta": bool(loss) and bool(paid.get((*r[:3], lag[r[:5]] + 12))),
+                  "reportedClaims": claims is not None, "openClaims": opened is not None}
+        found.update((*r[:2], name) for name, there in values.items() if there)
+    return found
+
+
+def test_present_metrics_and_available_views(spark, sf001, odd):
+    needs = {"heatmap": ["paidLoss"], "completeness": [], "right_edge": ["paidLoss", "reportedLoss", "earnedPremium"],
+             "atas": ["paidAta"], "growth_curve": ["paidLossRatio"], "sunset": ["paidLoss"], "mountain": ["paidLossRatio"],
+             "ballistic": ["paidLoss", "reportedLoss"]}
+    for d in (sf001, odd):
+        found = _metrics_by_slice(d)
+        assert {tuple(r)[:3]: r["cells"] for r in plans.present_metrics(spark, d).collect()} == found
+        slices = {r[:2] for r in duck_rows(plans.CURRENT_CELLS_SQL, d)}
+        expected = {(*s, view): [m for m in need if (*s, m) not in found] for s in slices for view, need in needs.items()}
+        rows = plans.available_views(spark, d).collect()
+        assert {tuple(r)[:3]: r["missing"] for r in rows} == expected and len(rows) == len(expected)
+        assert all(r["supported"] == (not r["missing"]) for r in rows)
+
+
+def test_view_bundle_holds_every_view(spark, sf001, scratch):
+    bundle = plans.write_view_bundle(spark, sf001, out_dir=f"{scratch}/bundle").collect()
+    order = ["heatmap", "completeness", "right_edge", "atas", "growth_curve", "sunset", "mountain", "ballistic"]
+    assert {r["view"] for r in bundle} == set(order) and len({(r["view"], r["view_order"], r["group"], r["label"]) for r in bundle}) == 8
+    for view in order:
+        def key(cedent, basis, data):
+            return cedent, basis, json.dumps({k: str(v) if isinstance(v, dt.date) else v for k, v in data.items() if v is not None}, sort_keys=True)
+        rows = [r.asDict(recursive=True) for r in getattr(plans, f"view_{view}")(spark, sf001).collect()]
+        expected = Counter(key(r.pop("cedent"), r.pop("risk_basis"), r) for r in rows)
+        assert Counter(key(r["cedent"], r["risk_basis"], json.loads(r["data"])) for r in bundle if r["view"] == view) == expected
