@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_div
+from tessera.operators.ranking import ordered_position
 
 
 def vote_margins(votes: DataFrame, a: str = "votes_a", b: str = "votes_b", other: str = "votes_other",
@@ -58,13 +59,29 @@ def allocate_by_share(matched: DataFrame, weight: str) -> DataFrame:
 
 
 def distribution_by_group(df: DataFrame, value: str, by: str) -> DataFrame:
-    """n, mean, sample sd, extremes and interpolated quartiles of a value per group."""
-    q = F.percentile(value, [0.25, 0.5, 0.75])
-    return df.groupBy(by).agg(
+    """n, mean, sample sd, extremes and interpolated quartiles of a value per group; rows without a value are left out.
+
+    The quartiles are read off at their places in the sorted groups, so no task holds all values of a group.
+    """
+    placed = ordered_position(df.where(F.col(value).isNotNull()).select(by, value), [by], [value])
+    stats = placed.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"),
-        F.min(value).alias("min"), q.alias("_q"), F.max(value).alias("max"),
-    ).select(by, "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
-             F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"), "max")
+        F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+
+    def at(share: float, end: Callable) -> Column:
+        return F.max(F.when(F.col("position") == end(F.lit(share) * (F.col("n") - 1)) + 1, F.col(value)))
+
+    ends = placed.join(stats.select(F.col(by).alias("_by"), "n"), F.col(by).eqNullSafe(F.col("_by"))).groupBy("_by").agg(
+        *[at(share, end).alias(f"_{name}_{end.__name__}") for name, share in quartiles.items() for end in (F.floor, F.ceil)])
+
+    def between(name: str, share: float) -> Column:
+        low, place = F.col(f"_{name}_floor"), F.lit(share) * (F.col("n") - 1)
+        return (low + (F.col(f"_{name}_ceil") - low) * (place - F.floor(place))).alias(name)
+
+    return stats.join(ends, F.col(by).eqNullSafe(F.col("_by"))).select(
+        by, "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
+        *[between(name, share) for name, share in quartiles.items()], "max")
 
 
 def top_k_composition(df: DataFrame, metric: str, k: int, by: str, key: str) -> DataFrame:

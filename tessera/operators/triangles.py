@@ -233,23 +233,28 @@ def project_ultimates(edge: DataFrame, pattern: DataFrame, measure: str = "paid_
     })
 
 
-def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], fields: Sequence[str],
-              tolerance: float = 0.01) -> DataFrame:
-    """Field-by-field comparison of two versions of each keyed row.
+def field_differences(versions: DataFrame, keys: Sequence[str], fields: Sequence[str], left: str, right: str,
+                      tolerance: float = 0.01) -> DataFrame:
+    """Field-by-field comparison of two versions of each keyed row, which are struct columns of ``versions``.
 
     One row per key and field where at least one side has a value; status is
     'equal', 'different', 'left_only' or 'right_only'.
     """
-    def long(df: DataFrame, side: str) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("v")) for f in fields])
-        return df.select(*keys, F.inline(pairs)).withColumnRenamed("v", f"{side}_value")
-
-    both = long(left, "left").join(long(right, "right"), [*keys, "field"], "full")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{left}.{f}").cast("double").alias("left_value"),
+                               F.col(f"{right}.{f}").cast("double").alias("right_value")) for f in fields])
     lv, rv = F.col("left_value"), F.col("right_value")
     status = (F.when(lv.isNotNull() & rv.isNotNull() & (F.abs(lv - rv) <= tolerance), "equal")
               .when(lv.isNotNull() & rv.isNotNull(), "different")
               .when(lv.isNotNull(), "left_only").otherwise("right_only"))
-    return both.where(lv.isNotNull() | rv.isNotNull()).withColumn("status", status)
+    return versions.select(*keys, F.inline(pairs)).where(lv.isNotNull() | rv.isNotNull()).withColumn("status", status)
+
+
+def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], fields: Sequence[str],
+              tolerance: float = 0.01) -> DataFrame:
+    """:func:`field_differences` of two tables; a row that one of them lacks counts as all NULL."""
+    both = left.select(*keys, F.struct(*fields).alias("_left")).join(
+        right.select(*keys, F.struct(*fields).alias("_right")), list(keys), "full")
+    return field_differences(both, keys, fields, "_left", "_right", tolerance)
 
 
 def custom_metrics(df: DataFrame, metrics: Mapping[str, Callable[[DataFrame], Column]]) -> DataFrame:

@@ -150,10 +150,7 @@ def reconcile_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     seq = F.struct("received_ts", "cell_row_id")
     versions = subs.groupBy(*KEY).agg(F.min_by(F.struct(*MEASURES), seq).alias("_first"),
                                       F.max_by(F.struct(*MEASURES), seq).alias("_last"))
-    left = versions.select(*KEY, "_first.*")
-    right = versions.select(*KEY, "_last.*")
-    return tri.reconcile(left, right, KEY, MEASURES, 0.01).select(
-        *KEY, "field", "left_value", "right_value", "status")
+    return tri.field_differences(versions, KEY, MEASURES, "_first", "_last", 0.01)
 
 
 def _latest_unfiltered(subs: DataFrame) -> DataFrame:

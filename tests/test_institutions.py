@@ -10,7 +10,8 @@ import pytest
 from tessera.operators import clustering
 from tessera.plans import institutions
 from tessera.sources.schemas import FUNDING_FIELDS
-from tests.conftest import assert_matches_sql
+from tessera.sources.tables import write_table
+from tests.conftest import assert_matches_sql, assert_rows_equal
 
 
 @pytest.mark.parametrize("name,sql", [("rank_institutions_by_total", institutions.RANK_BY_TOTAL_SQL),
@@ -189,3 +190,12 @@ def test_cut_and_agreement(spark, sf001):
             assert cut[i] == (min(members), len(members))
     agree = institutions.cluster_agreement(spark, sf001).first()
     assert agree["n"] == len(cut) and 0 <= agree["homogeneity"] <= 1 and 0 <= agree["completeness"] <= 1
+
+
+def test_stored_tree_and_clusters_give_the_same_results(spark, sf001, scratch):
+    tree = write_table(institutions.ward_merge_tree(spark, sf001), f"{scratch}/tree")
+    dense = write_table(institutions.dbscan_institutions(spark, sf001), f"{scratch}/dense")
+    assert_rows_equal(institutions.cut_merge_tree(spark, sf001, merges=tree).collect(), institutions.cut_merge_tree(spark, sf001).collect())
+    assert_rows_equal(institutions.cluster_agreement(spark, sf001, tree, dense).collect(),
+                      institutions.cluster_agreement(spark, sf001).collect())
+    assert_rows_equal(institutions.cluster_roster(spark, sf001, dense).collect(), institutions.cluster_roster(spark, sf001).collect())
