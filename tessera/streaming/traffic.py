@@ -8,9 +8,7 @@ de-duplicated first and then counted; visitors use DataSketches HLL sketches.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_key
@@ -53,34 +51,34 @@ def daily_sketches(hits: DataFrame, watermark: str = "1 day", lg_k: int = 14) ->
     return agg.select(F.col("w.start").alias("day_start"), "domain", "sketch", "hits")
 
 
-def _union(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("start", "domain").agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("hits").alias("hits"))
-
-
-def _moved(spans: DataFrame, days: int) -> DataFrame:
-    """The same sketches, starting ``days`` earlier."""
-    return spans.withColumn("start", F.timestamp_seconds(F.unix_seconds("start") - days * 86400))
-
-
 def rolling_windows(daily: DataFrame, days: int = 30) -> DataFrame:
     """``days``-day windows sliding daily, from one sketch per day and domain.
 
-    Two neighbouring spans of 1, 2, 4, ... days make one of twice the length, for every start.  A window is then put
-    together from a few spans (30 days are 16, 8, 4 and 2), so a sketch is copied about twice per length and not once
-    for each of the windows that it counts in.
+    The daily sketches are shuffled once, by domain; everything else happens among the days of a domain.  Each day on
+    which a window begins gets the union of 1, 2, 4, ... days from it on, made of two shorter ones.  A window is the
+    union of the longest two that it holds; where they overlap, a visitor still counts once.
     """
-    spans, length, parts, end = daily.withColumnRenamed("day_start", "start"), 1, [], days
-    while length <= days:
-        if days & length:
-            end -= length  # longer spans come first, this one ends where the shorter ones begin
-            parts.append(_moved(spans, end))
-        if 2 * length <= days:
-            spans = _union(spans.unionByName(_moved(spans, length)))
-        length *= 2
-    windows = _union(reduce(DataFrame.unionByName, parts))
-    return windows.select(
-        F.col("start").alias("window_start"), F.timestamp_seconds(F.unix_seconds("start") + days * 86400).alias("window_end"), "domain",
-        F.least(F.hll_sketch_estimate("sketch"), F.col("hits")).alias("visitors"), "hits")
+    by_day = Window.partitionBy("domain").orderBy("day")
+    numbered = daily.withColumn("day", F.floor(F.unix_seconds("day_start") / 86400))
+    # Every window begins on a day with hits or up to days - 1 before it, but after the day with hits before that.
+    first = F.greatest(F.col("day") - (days - 1), F.lag("day").over(by_day) + 1)
+    own = numbered.select("domain", "day", "sketch", "hits", first.alias("first"))
+    spans = own.select("domain", F.inline(F.transform(F.sequence("first", "day"), lambda start: F.struct(
+        start.alias("day"), F.when(start == F.col("day"), F.col("sketch")).alias("sketch"),
+        F.when(start == F.col("day"), F.col("hits")).alias("hits")))))
+    spans = spans.withColumn("hits", F.sum("hits").over(by_day.rangeBetween(0, days - 1)))
+    length = 1
+    while True:
+        step = min(length, days - length)
+        later = F.first("sketch").over(by_day.rangeBetween(step, step))
+        pair = spans.withColumn("later", later)
+        spans = pair.select("domain", "day", F.hll_union(F.coalesce("sketch", "later"), F.coalesce("later", "sketch")).alias("sketch"), "hits")
+        length += step
+        if length == days:
+            break
+    return spans.select(
+        F.timestamp_seconds(F.col("day") * 86400).alias("window_start"), F.timestamp_seconds((F.col("day") + days) * 86400).alias("window_end"),
+        "domain", F.least(F.hll_sketch_estimate("sketch"), F.col("hits")).alias("visitors"), "hits")
 
 
 def _run(spark: SparkSession, stream: DataFrame, job: str, out_dir: str | None, keys: list[str],

@@ -98,6 +98,17 @@ def test_windows_from_spans_equal_all_days_together(spark):
         assert got == {k: (dt.timedelta(days=days), len(set(v)), len(v)) for k, v in expected.items()}
 
 
+def test_windows_shuffle_the_sketches_once(spark):
+    daily = spark.createDataFrame([], "day_start timestamp, domain string, sketch binary, hits long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = stream_traffic.rolling_windows(daily, 30)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_sink_reads_the_newest_base_and_later_batches(spark, scratch):
     from tessera.streaming.sinks import current_table, upsert_batches
     write, sink = upsert_batches(f"{scratch}/sink", ["k"], every=3), f"{scratch}/sink"
