@@ -252,3 +252,30 @@ def test_pseudo_likelihood_prefers_order(spark):
         spark.createDataFrame(rows, "doc_id long, text string, n_words string").repartition(2)).collect()}
     assert len(scored) == len(rows) and scored[2000].mean_log_likelihood is None and scored[2001].log_likelihood == 0
     assert min(scored[i].mean_log_likelihood for i in range(5)) > max(scored[1000 + i].mean_log_likelihood for i in range(5))
+
+
+def test_pseudo_likelihood_predicts_single_words(spark):
+    # Made-up words: 34 frequent ones, and 48 equally rare pairs that always stand together.
+    r = random.Random(5)
+    texts = [" ".join(f"left{k} right{k} common{r.randrange(34)} common{r.randrange(34)} common{r.randrange(34)}"
+                      for k in (r.randrange(48) for _ in range(400))) for _ in range(600)]
+    right = [" ".join([f"left{i} right{i} common1 common2 common3"] * 5) for i in range(48)]
+    wrong = [" ".join([f"left{i} right{(i + 1) % 48} common1 common2 common3"] * 5) for i in range(48)]
+    rows = spark.createDataFrame(list(enumerate(right + wrong + texts)), "doc_id long, text string").repartition(2)
+    scores = {x.doc_id: x.log_likelihood for x in pseudo_likelihood.score_documents(rows).where("doc_id < 96").collect()}
+    assert all(scores[i] > scores[48 + i] + 5 for i in range(48))
+
+
+def test_pseudo_likelihood_counts_words_beyond_the_list(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "LISTED_WORDS", 3)
+    texts = ["a b c a b c a b c"] * 30 + [f"rare{i} rare{i % 7} seldom" for i in range(50)] + [None, "", "a b"]
+    rows = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    counts = {r.word: r.n for r in pseudo_likelihood.count_words(rows).collect()}
+    expected = Counter(w for t in texts for w in (t or "").split())
+    assert sorted(counts.values()) == sorted(expected.values())
+    vocabulary, least = pseudo_likelihood.vocabulary_of(pseudo_likelihood.count_words(rows))
+    assert len(vocabulary.words) == 3 and least == 90 and vocabulary.totals.sum() == sum(expected.values())
+    scored = pseudo_likelihood.score_documents(rows).collect()
+    assert sorted(r.doc_id for r in scored) == sorted(i // 2 for i in range(len(texts)))
+    assert sorted(r.n_words for r in scored) == sorted(len((t or "").split()) for t in texts)
+    assert all(r.log_likelihood < 0 if r.n_words else r.log_likelihood == 0 for r in scored)
