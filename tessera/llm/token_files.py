@@ -11,12 +11,14 @@ and data bytes, and ``ranks`` with the id of each rank.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,27 @@ from tessera.llm.words import batches_of, text_bytes
 
 BLOCK_IDS = 1 << 20
 #: Words a worker remembers at most, about 150 bytes each; beyond that it starts anew.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 1_000_000
+
+#: The first byte of marks that may join a small letter but not its capital.
+MARKS = re.compile(b"[\xcc\xcd]")
 
 #: The four lengths (less one) that each control byte stands for.
 _LENGTHS = np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], dtype=np.uint8) & 3
 
 
+class Letters(dict):
+    """What a tokenizer makes of each letter (by code point) before it merges them, for ``str.translate``."""
+
+    def __init__(self, split):
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(part for part, _ in self.split(chr(letter)))
+        return self[letter]
+
+
 class WordTokenizer(dict):
     """Token ids of texts with a tokenizer whose tokens never span white space.
 
@@ -49,10 +66,12 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.code, self.kind = ("H", "<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)").search
         if self._ids("one two\nthree") != self._ids("one") + self._ids("two") + self._ids("three"):
             raise ValueError(f"tokens of {path} depend on the white space around words")
-        self.merge, self.letters = self.tokenizer.model.tokenize, {}
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = Letters(self.tokenizer.pre_tokenizer.pre_tokenize_str) if self.tokenizer.pre_tokenizer else {}
         self.parted = self._ids("(One),") == self._ids("(") + self._ids("one") + self._ids("),") and all(
             self._merged(w) == self._ids(w) for w in ("a", "übermäßig", "Étonnante", "internationalisation"))
 
@@ -67,22 +86,23 @@ class WordTokenizer(dict):
         if not lower.isascii():
             if "Σ" in text or not is_normalized("NFC", text):
                 return None
-            for letter in set(lower).difference(self.letters):
-                self.letters[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-            lower = "".join([self.letters[c] for c in lower])
+            lower = lower.translate(self.letters)
         return array(self.code, [token.id for token in self.merge(lower)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         ids = None
-        if self.parted and not any(s in word for s in self.special):
+        if self.parted and not self.special(word):
             inner = word.strip(self.OUTER)
             text = inner.decode()
             core = inner.lower() if text.isalpha() else inner  # a mark may join the small letter before it only
             if core == word:
                 ids = self._merged(text)
             elif inner and text[0].isalpha() and text[-1].lower()[-1].isalpha():  # İ ends in a mark
-                at = word.index(inner)
-                ids = b"".join([self[x] for x in (word[:at], core, word[at + len(inner):]) if x])
+                if len(inner) == len(word):
+                    ids = self[core]
+                else:
+                    before, after = word.split(inner, 1)
+                    ids = (self[before] if before else b"") + self[core] + (self[after] if after else b"")
         if ids is None:
             ids = self._ids(word.decode())
         self[word] = ids
@@ -92,9 +112,20 @@ class WordTokenizer(dict):
         """The ids of each text as little-endian integers of type ``kind``."""
         data, offsets = text_bytes(texts)
         data = data.tobytes()
+        if self.parted and not MARKS.search(data):
+            small = data.lower()
+            data = data if self.special(small) else small
         if len(self) > MAX_KNOWN_WORDS:
             self.clear()
-        return [b"".join(map(self.__getitem__, data[a:b].split())) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
+        words = pc.ascii_split_whitespace(pa.Array.from_buffers(
+            pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+        places = words.flatten().dictionary_encode()  # each word is looked up once
+        distinct = places.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        data = data.to_pybytes() if data else b""
+        cuts = np.frombuffer(ends, np.int64)[np.asarray(words.offsets)].tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -192,6 +192,12 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(ids, words.kind).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_learned_once_for_all_cases():
+    words = token_files.WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    words.encode(pa.array(["One one", None, "ONE oNe"]))
+    assert {word for word in words if word} == {b"one"}
+
+
 def test_packed_ranks_of_all_lengths():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 3], dtype=np.uint32)
     assert (token_files.unpack(*token_files.pack(ranks), len(ranks)) == ranks).all()
