@@ -5,11 +5,16 @@ its lines are wrapped.  Windows of words are compared with each template by the
 word pairs: twice the pairs they share over the pairs they have.  A window that begins or ends with a pair foreign to
 the template only gets more alike without it, and one next to a pair of the template with it.  So only windows from
 the beginning of one run of the template's pairs to the end of another are compared, of sizes that can reach the limit.
+
+Long licences are compared whole, in parts.  Parts that follow each other in a text are one notice, so a copy is found
+by whatever it holds of the licence, with or without its opening.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -50,8 +55,11 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved.", "reserved"),
 ]
 
-#: Long licences are known by so many words of their opening; MIT and BSD texts are shorter and compared whole.
-OPENING_WORDS = 250
+#: Longer templates are compared in equal parts of at most so many words.
+PART_WORDS = 250
+
+#: Pairs are looked up in tables of so many 64-bit numbers before they are compared: those of one part, and the rare ones of all.
+PART_TABLE, RARE_TABLE = 1 << 6, 1 << 13
 
 #: Words that must not be missing from the full texts, which stand in ``license_texts``.
 FULL_TEXTS = {"Apache-2.0": "apache definitions", "BSD-2-Clause": "redistribution disclaimer", "BSD-3-Clause": "redistribution endorse",
@@ -79,19 +87,59 @@ def _pairs(words: F.Column) -> F.Column:
                                                 lambda a, b: F.xxhash64(a, b))).otherwise(F.array().cast("array<long>"))
 
 
+def _table(pairs: Iterable[int], size: int) -> list[int]:
+    """Bits at the places of ``pairs``, in ``size`` (a power of two) signed 64-bit numbers."""
+    bits = [0] * size
+    for pair in pairs:
+        bits[pair % size] |= 1 << pair // size % 64
+    return [b - (1 << 64) if b >> 63 else b for b in bits]
+
+
+def _in_table(pair: F.Column, table: F.Column, size: int) -> F.Column:
+    """False for most pairs that the table was made without, true for all others."""
+    place = F.shiftright(pair, size.bit_length() - 1).bitwiseAND(63).cast("int")
+    return F.getbit(F.get(table, pair.bitwiseAND(size - 1).cast("int")), place) == 1
+
+
 def _alike(words: F.Column, pairs: F.Column, template: F.Column, min_dice: float) -> F.Column:
     """The windows of ``pairs`` that are like a template, with ``first`` and ``last`` pair."""
     known = template["pairs"]
 
-    def edges(places, step):
-        return F.filter(places, lambda x: ~F.coalesce(F.array_contains(known, F.get(pairs, x["at"] + step)), F.lit(False)))
+    def listed(at):
+        return F.coalesce(_with(F.get(pairs, at), lambda p: _in_table(p, template["table"], PART_TABLE) & F.array_contains(known, p)), F.lit(False))
 
-    def windows(runs):
-        # Runs are two pairs apart at least.
-        return F.flatten(F.transform(runs, lambda r, k: F.transform(
-            F.filter(F.slice(runs, k + 1, template["most"]), lambda s: (s["last"]["at"] - r["first"]["at"] < template["most"])
-                     & (s["last"]["nth"] - r["first"]["nth"] + 1 >= template["least"])),
-            lambda s: F.struct(r["first"]["at"].alias("first"), s["last"]["at"].alias("last")))))
+    def edges(places, step):
+        return F.filter(places, lambda x: ~listed(x["at"] + step))
+
+    # The window of a part needs no run at its edge that it also has inside.
+    def pairs_of(run):
+        return F.slice(pairs, run["first"]["at"] + 1, run["last"]["at"] - run["first"]["at"] + 1)
+
+    def repeated(run):
+        """Where all pairs of a run have come again."""
+        places = _with(F.slice(pairs, run["last"]["at"] + 2, template["most"]), lambda rest: F.transform(
+            pairs_of(run), lambda p: F.coalesce(F.nullif(F.array_position(rest, p), F.lit(0)).cast("int"), F.size(pairs))))
+        return F.when(template["part"].isNull(), F.size(pairs)).otherwise(run["last"]["at"] + F.array_max(places))
+
+    def adds(first, run):
+        """Whether a run has pairs that don't stand before it in the window."""
+        before = F.slice(pairs, first["first"]["at"] + 1, run["first"]["at"] - first["first"]["at"])
+        return template["part"].isNull() | (F.size(F.array_except(pairs_of(run), before)) > 0)
+
+    def windows(places, runs):
+        def dense(r):
+            enough = F.get(places, r["first"]["nth"] + F.ceil(template["least"]).cast("int") - 1)
+            return enough["at"] - r["first"]["at"] < template["most"]
+
+        def ends(r, k, again):
+            # Runs are two pairs apart at least.
+            return F.transform(
+                F.filter(F.slice(runs, k + 1, template["most"]), lambda s: (s["last"]["at"] - r["first"]["at"] < template["most"])
+                         & (s["last"]["nth"] - r["first"]["nth"] + 1 >= template["least"]) & (s["last"]["at"] < again) & adds(r, s)),
+                lambda s: F.struct(r["first"]["at"].alias("first"), s["last"]["at"].alias("last")))
+
+        return F.flatten(F.transform(runs, lambda r, k: F.when(dense(r), _with(repeated(r), lambda again: ends(r, k, again))).otherwise(
+            F.array().cast("array<struct<first:int,last:int>>"))))
 
     def score(window):
         size = window["last"] - window["first"] + 1
@@ -100,50 +148,108 @@ def _alike(words: F.Column, pairs: F.Column, template: F.Column, min_dice: float
             F.struct(F.size(F.array_intersect(part, known)).alias("shared"), (F.size(F.array_distinct(part)) + F.size(known)).alias("all")),
             lambda n: F.when(has & (2.0 * n["shared"] / n["all"] >= min_dice), F.struct(
                 (min_dice * n["all"] - 2.0 * n["shared"]).alias("rank"), (-2.0 * n["shared"] / n["all"]).alias("unlike"),
-                template["license"].alias("license"), window["first"].alias("first"), window["last"].alias("last")))))
+                template["license"].alias("license"), window["first"].alias("first"), window["last"].alias("last"),
+                n["shared"].alias("shared"), n["all"].alias("all"), template["text"].alias("text"), template["part"].alias("part")))))
 
-    places = F.transform(F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.array_contains(known, F.get(pairs, i))),
+    places = F.transform(F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), listed),
                          lambda i, k: F.struct(i.alias("at"), k.alias("nth")))
-    runs = _with(places, lambda p: F.zip_with(edges(p, -1), edges(p, 1), lambda a, b: F.struct(a.alias("first"), b.alias("last"))))
-    return F.filter(F.transform(_with(runs, windows), score), lambda x: x.isNotNull())
+    found = _with(places, lambda p: _with(
+        F.zip_with(edges(p, -1), edges(p, 1), lambda a, b: F.struct(a.alias("first"), b.alias("last"))), lambda runs: windows(p, runs)))
+    return F.filter(F.transform(found, score), lambda x: x.isNotNull())
+
+
+_FOUND = "array<struct<rank:double,unlike:double,license:string,first:int,last:int,shared:int,all:int,text:int,part:int>>"
+
+
+def _apart(found: F.Column) -> F.Column:
+    """The best of the windows that overlap."""
+    return F.aggregate(F.array_sort(found), F.array().cast(_FOUND), lambda kept, x: F.when(
+        F.exists(kept, lambda k: (k["first"] <= x["last"] + 1) & (x["first"] <= k["last"] + 1)), kept).otherwise(F.concat(kept, F.array(x))))
+
+
+def _joined(found: F.Column) -> F.Column:
+    """Windows like parts of one template, with those that follow each other in its order joined."""
+    def add(copies, x):
+        def join(last):
+            shared, both = last["shared"] + x["shared"], last["all"] + x["all"]
+            whole = F.struct((last["rank"] + x["rank"]).alias("rank"), (-2.0 * shared / both).alias("unlike"), x["license"].alias("license"),
+                             last["first"].alias("first"), x["last"].alias("last"), shared.alias("shared"), both.alias("all"),
+                             x["text"].alias("text"), x["part"].alias("part"))
+            steps = x["part"] - last["part"]
+            return F.when((steps > 0) & (x["first"] - last["last"] <= steps * PART_WORDS), F.concat(
+                F.slice(copies, F.lit(1), F.size(copies) - 1), F.array(whole))).otherwise(F.concat(copies, F.array(x)))
+
+        return F.when(F.size(copies) == 0, F.array(x)).otherwise(_with(F.get(copies, F.size(copies) - 1), join))
+
+    in_order = F.array_sort(_apart(found), lambda a, b: a["first"] - b["first"])
+    return F.aggregate(in_order, F.array().cast(_FOUND), add)
+
+
+def _parts(templates: list[tuple[str, ...]], rows: list, min_dice: float) -> list[dict]:
+    """The parts of each template, with the pairs of long words, which are rare elsewhere, first."""
+    # A notice of n pairs can share n of them with a template of m, so 2 * min(n, m) / (n + m) must do.
+    ratio, parts = (2 - min_dice) / min_dice, []
+    for text, (template, row) in enumerate(zip(templates, rows)):
+        count = -(-len(row.words) // PART_WORDS)
+        cuts = [len(row.words) * k // count for k in range(count + 1)] if count else []
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            sizes = {row.pairs[i]: len(row.words[i]) + len(row.words[i + 1]) for i in range(a, b - 1)}
+            if sizes:
+                least = math.ceil(len(sizes) / ratio)
+                parts.append({
+                    "license": template[0], "text": text, "part": part if count > 1 else None, "table": _table(sizes, PART_TABLE),
+                    "pairs": sorted(sizes, key=lambda p: (-sizes[p], p)), "least": len(sizes) / ratio, "most": int((b - a - 1) * ratio),
+                    "needed": [w for w in (template[2].split(" ") if len(template) > 2 else []) if count == 1 or w in row.words[a:b]],
+                    # At least ``least`` pairs are shared, so of all but ``least // 2`` the others are.
+                    "rare": len(sizes) - least // 2, "some": least - least // 2})
+    return parts
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, ...]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Find the licence notices in every ``text`` of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     ``templates`` are names of licences with a wording and, if given, words that a notice must hold; by default
-    ``NOTICES`` and the full texts; of each the first 250 words are compared.  Returns one row per input row: ``doc_id`` and ``notices``, an array in order
+    ``NOTICES`` and the full texts.  Of a wording over 250 words, the notice may be any part or several; each part must
+    hold those of the words that stand in it.  Returns one row per input row: ``doc_id`` and ``notices``, an array in order
     of place with ``line`` (where the notice begins, counted from 0), ``license`` and ``dice`` of the most similar
-    template.  Of windows that overlap, the one that shares most pairs beyond the limit counts.  Texts without a
-    notice, null and empty ones have an empty array.
+    template, over the parts found.  Of notices that overlap, the one that shares most pairs beyond the limit counts.
+    Texts without a notice, null and empty ones have an empty array.
     """
     templates = [*NOTICES, *full_texts()] if templates is None else templates
     rows = docs.sparkSession.createDataFrame([(i, t[1]) for i, t in enumerate(templates)], "i int, text string")
-    opening = F.slice(_words(F.col("text")), 1, OPENING_WORDS)
-    hashed = [r.pairs for r in rows.select("i", _with(opening, _pairs).alias("pairs")).orderBy("i").collect()]
-    # A notice of n pairs can share n of them with a template of m, so 2 * min(n, m) / (n + m) must do.
-    ratio = (2 - min_dice) / min_dice
-    # Each list is one string until the query is folded; thousands of numbers would take long to plan.
-    known = F.array(*[F.struct(
-        F.lit(t[0]).alias("license"), F.split(F.lit(" ".join(map(str, sorted(set(pairs))))), " ").cast("array<long>").alias("pairs"),
-        (F.split(F.lit(t[2]), " ") if len(t) > 2 else F.array().cast("array<string>")).alias("needed"),
-        F.lit(len(set(pairs)) / ratio).alias("least"), F.lit(int(len(pairs) * ratio)).alias("most"))
-        for t, pairs in zip(templates, hashed) if pairs])
-    none = F.array().cast("array<struct<rank:double,unlike:double,license:string,first:int,last:int>>")
-    possible = F.filter(known, lambda t: F.forall(t["needed"], lambda w: F.contains(F.col("lowered"), w)))
-
-    def apart(found):
-        return F.aggregate(F.array_sort(found), none, lambda kept, x: F.when(
-            F.exists(kept, lambda k: (k["first"] <= x["last"] + 1) & (x["first"] <= k["last"] + 1)), kept).otherwise(F.concat(kept, F.array(x))))
+    rows = rows.select("i", _words(F.col("text")).alias("words")).select("i", "words", _pairs(F.col("words")).alias("pairs"))
+    parts = _parts(templates, rows.orderBy("i").collect(), min_dice)
+
+    # One string until the query is folded; thousands of numbers would take long to plan.
+    known = F.from_json(F.lit(json.dumps(parts)), "array<struct<license:string,text:int,part:int,table:array<long>,pairs:array<long>,"
+                        "least:double,most:int,needed:array<string>,rare:int,some:int>>")
+    rare = F.from_json(F.lit(json.dumps(_table({p for t in parts for p in t["pairs"][:t["rare"]]}, RARE_TABLE))), "array<long>")
+
+    def possible(pairs):
+        telling = F.array_distinct(F.filter(pairs, lambda p: _in_table(p, rare, RARE_TABLE)))
+        return _with(telling, lambda seen: F.filter(known, lambda t: (F.size(seen) >= t["some"]) & F.forall(
+            t["needed"], lambda w: F.contains(F.col("lowered"), w)) & (
+            F.size(F.array_intersect(F.slice(t["pairs"], F.lit(1), t["rare"]), seen)) >= t["some"])))
+
+    def best(found):
+        texts = F.array_distinct(F.transform(F.filter(found, lambda x: x["part"].isNotNull()), lambda x: x["text"]))
+        return _apart(F.concat(F.filter(found, lambda x: x["part"].isNull()), F.flatten(F.transform(
+            texts, lambda text: _joined(F.filter(found, lambda x: x["part"].isNotNull() & (x["text"] == text)))))))
+
+    none = F.array().cast("array<struct<line:int,license:string,dice:double>>")
 
     def notices(lines):
-        counts = F.transform(lines, lambda line: F.size(line))
-        starts = F.flatten(F.transform(counts, lambda n, i: F.array_repeat(i, n)))
-        return _with(F.flatten(lines), lambda words: _with(_pairs(words), lambda pairs: _with(starts, lambda line: F.transform(
-            F.array_sort(F.transform(apart(F.flatten(F.transform(possible, lambda t: _alike(words, pairs, t, min_dice)))), lambda x: F.struct(x["first"].alias("first"), x["license"].alias("license"), (-x["unlike"]).alias("dice")))),
-            lambda x: F.struct(F.get(line, x["first"]).alias("line"), x["license"].alias("license"), x["dice"].alias("dice"))))))
+        starts = F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.size(line))))
+
+        def places(found):
+            in_order = F.array_sort(F.transform(found, lambda x: F.struct(
+                x["first"].alias("first"), x["license"].alias("license"), (-x["unlike"]).alias("dice"))))
+            return F.when(F.size(found) > 0, _with(starts, lambda line: F.transform(in_order, lambda x: F.struct(
+                F.get(line, x["first"]).alias("line"), x["license"].alias("license"), x["dice"].alias("dice"))))).otherwise(none)
+
+        return _with(F.flatten(lines), lambda words: _with(_pairs(words), lambda pairs: _with(possible(pairs), lambda some: F.when(
+            F.size(some) > 0, _with(F.flatten(F.transform(some, lambda t: _alike(words, pairs, t, min_dice))), lambda found: _with(
+                best(found), places))).otherwise(none))))
 
-    lines = F.transform(F.split("lowered", "\n"), _words)
     texts = docs.select("doc_id", F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("lowered"))
-    return texts.select("doc_id", F.when(F.size(possible) > 0, _with(lines, notices)).otherwise(
-        F.array().cast("array<struct<line:int,license:string,dice:double>>")).alias("notices"))
+    return texts.select("doc_id", _with(F.transform(F.split("lowered", "\n"), _words), notices).alias("notices"))

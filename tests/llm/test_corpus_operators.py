@@ -238,6 +238,16 @@ def test_license_notices_across_lines(spark):
     assert found["twice"] == [(0, "all-rights-reserved"), (1, "all-rights-reserved")]
 
 
+def test_long_licenses_without_their_opening(spark):
+    around, rows = " ".join(prose(7, 200)), []
+    texts = {name: text.split() for name, text, _ in licenses.full_texts() if len(text.split()) > 1000}
+    for name, words in texts.items():
+        rows += [(f"{name} whole", f"{around}\n{' '.join(words)}\n{around}"), (f"{name} rest", f"{around}\n{' '.join(words[400:])}\n{around}")]
+    found = {r.doc_id: [(n.line, n.license) for n in r.notices]
+             for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {f"{name} {part}": [(1, name)] for name in texts for part in ("whole", "rest")}
+
+
 def test_languages_use_text_and_address(spark):
     english, german = "the house is on the hill and that was it ", "das haus ist auf dem berg und der weg war weit "
     labelled = spark.createDataFrame([(english * 5, "en"), (german * 5, "de"), (None, "en"), (german, None)], "text string, lang string")
